@@ -77,3 +77,62 @@ def seeded_order_key(seed: int, *keys: str) -> Column:
     for key in keys:
         parts.append(F.coalesce(F.col(key).cast("string"), F.lit("\\N")))
     return F.md5(F.concat_ws(":", *parts))
+
+
+def running_totals(
+    df: DataFrame,
+    order: Sequence[str | Column],
+    cols: Sequence[str],
+    suffix: str = "_before",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add, for each of ``cols``, the sum over all rows strictly before this one
+    in ``order`` (an exclusive running total), without a single-partition window.
+
+    Rows are range-partitioned on the order; each task sums its rows in order
+    (``mapInPandas``), the per-partition totals (one row per partition) give
+    broadcast offsets. The order must be a total order (end in a unique key).
+    """
+    import numpy as np
+    import pandas as pd
+    from pyspark import TaskContext
+    from pyspark.sql import types as T
+
+    spark = df.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order_cols = _order_columns(order)
+    ranged = df.repartitionByRange(n_parts, *order_cols).sortWithinPartitions(*order_cols)
+    local_names = [f"{c}{suffix}" for c in cols]
+    schema = T.StructType(
+        list(df.schema.fields)
+        + [T.StructField("_tarmac_part", T.IntegerType())]
+        + [T.StructField(n, T.DoubleType()) for n in local_names]
+    )
+
+    def local(batches):
+        pid = TaskContext.get().partitionId()
+        carried = {c: 0.0 for c in cols}
+        for pdf in batches:
+            out = pdf.copy()
+            out["_tarmac_part"] = pid
+            for c, name in zip(cols, local_names):
+                v = pd.to_numeric(pdf[c]).fillna(0).to_numpy(dtype="float64")
+                inclusive = np.cumsum(v)
+                out[name] = carried[c] + inclusive - v
+                if len(v):
+                    carried[c] += float(inclusive[-1])
+            yield out
+
+    numbered = ranged.mapInPandas(local, schema)
+    totals = ranged.select(
+        F.spark_partition_id().alias("_tarmac_part"), *[F.col(c).cast("double") for c in cols]
+    ).groupBy("_tarmac_part").agg(*[F.sum(c).alias(f"_tot_{c}") for c in cols])
+    w = Window.orderBy("_tarmac_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_tarmac_part",
+        *[F.coalesce(F.sum(f"_tot_{c}").over(w), F.lit(0.0)).alias(f"_off_{c}") for c in cols],
+    )
+    joined = numbered.join(F.broadcast(offsets), "_tarmac_part", "left")
+    for c, name in zip(cols, local_names):
+        joined = joined.withColumn(name, F.col(name) + F.coalesce(F.col(f"_off_{c}"), F.lit(0.0)))
+    return joined.drop("_tarmac_part", *[f"_off_{c}" for c in cols])
