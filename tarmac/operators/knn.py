@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tarmac.session import ship_library
+
 TILE_ROWS = 2048
 QUERY_CHUNK = 256
 
@@ -99,6 +101,7 @@ def exact_knn(
     qs = pts if queries is None else queries.select(
         F.col(id_col).cast("bigint").alias("_id"), F.col(vec_col).alias("_vec")
     )
+    ship_library(points.sparkSession)
     n_points = pts.count()
 
     tiles = max(1, math.ceil(n_points / tile_rows))

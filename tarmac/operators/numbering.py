@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.session import ship_library
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -99,6 +101,7 @@ def running_totals(
     from pyspark.sql import types as T
 
     spark = df.sparkSession
+    ship_library(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = _order_columns(order)
     ranged = df.repartitionByRange(n_parts, *order_cols).sortWithinPartitions(*order_cols)

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarmac.session import cut_lineage
+from tarmac.session import cut_lineage, ship_library
 
 
 @dataclass(frozen=True)
@@ -133,6 +133,7 @@ def sequential_features(
     ordered by ``order``; offsets count rows. Feature columns are doubles for
     means and keep ``value``'s type for lags."""
     spark = df.sparkSession
+    ship_library(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     halo_rows = max([_span(f) for f in features] + [0])
     keys = list(keys)
