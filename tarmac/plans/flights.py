@@ -28,12 +28,16 @@ def flight_status_filter(
 ) -> DataFrame:
     """Disrupted flights departing in [start, end] between different airports:
     a disrupted status or a departure more than ``late_minutes`` late."""
-    day = F.to_date("scheduled_departure")
+    # The date window as a half-open timestamp range, so the Parquet scan can
+    # skip row groups by their departure statistics.
+    lo = as_date_literal(start).cast("timestamp_ntz")
+    hi = F.date_add(as_date_literal(end), 1).cast("timestamp_ntz")
     late = micros_between(F.col("scheduled_departure"), F.col("actual_departure")) > F.lit(
         late_minutes * 60_000_000
     )
     picked = flights.filter(
-        day.between(as_date_literal(start), as_date_literal(end))
+        (F.col("scheduled_departure") >= lo)
+        & (F.col("scheduled_departure") < hi)
         & (F.col("departure_airport") != F.col("arrival_airport"))
         & (F.col("status").isin(*statuses) | late)
     )
