@@ -107,7 +107,14 @@ def ship_library(spark: SparkSession) -> None:
     import zipfile
 
     package = os.path.dirname(os.path.abspath(__file__))
-    folder = tempfile.mkdtemp(prefix="tarmac-lib-")
+    shared = _configured_checkpoint_dir(spark)
+    local_shared = shared.removeprefix("file:") if shared else None
+    if local_shared and os.path.isdir(local_shared):
+        folder = os.path.join(local_shared, "tarmac", "lib", uuid.uuid4().hex[:12])
+        os.makedirs(folder, exist_ok=True)
+    else:
+        # The archive only feeds addPyFile, which copies it to the executors.
+        folder = tempfile.mkdtemp(prefix="tarmac-lib-")
     archive = os.path.join(folder, "tarmac.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for dirpath, _, files in os.walk(package):
