@@ -112,6 +112,52 @@ def fare_percentiles_approx(ticket_flights: DataFrame, accuracy: int = 1000) ->
     )
 
 
+def flight_load_factor(
+    flights: DataFrame, ticket_flights: DataFrame, boarding_passes: DataFrame, seats: DataFrame
+) -> DataFrame:
+    """Per flight: seats of its aircraft, tickets sold, passengers boarded and
+    the sold and boarded shares of seats (NULL when the aircraft has no seat map)."""
+    from tarmac.plans.warehouse import pass_totals, segment_totals
+
+    capacity = seats.select("aircraft_code", "seat_no").distinct().groupBy("aircraft_code").agg(
+        F.count(F.lit(1)).alias("seats")
+    )
+    base = (
+        flights.select("flight_id", "aircraft_code")
+        .join(capacity, "aircraft_code", "left")
+        .join(segment_totals(ticket_flights).select("flight_id", "tickets_sold"), "flight_id", "left")
+        .join(pass_totals(boarding_passes).select("flight_id", "passenger_count"), "flight_id", "left")
+    )
+    sold = F.coalesce("tickets_sold", F.lit(0)).cast("bigint")
+    boarded = F.coalesce("passenger_count", F.lit(0)).cast("bigint")
+    return base.select(
+        "flight_id",
+        "aircraft_code",
+        F.col("seats").cast("bigint"),
+        sold.alias("tickets_sold"),
+        boarded.alias("boarded"),
+        F.when(F.col("seats") > 0, sold / F.col("seats")).alias("sold_share"),
+        F.when(F.col("seats") > 0, boarded / F.col("seats")).alias("boarded_share"),
+    )
+
+
+def airline_monthly_punctuality(flights: DataFrame, minutes: int = 15) -> DataFrame:
+    """Per airline code and month of departure: departed flights, the share
+    more than ``minutes`` late, and the mean delay in minutes."""
+    from tarmac.functions.flights import airline_code
+
+    departed = flights.filter(F.col("actual_departure").isNotNull() & F.col("flight_no").isNotNull())
+    gap = micros_between(F.col("scheduled_departure"), F.col("actual_departure"))
+    return departed.groupBy(
+        airline_code("flight_no").alias("airline_code"),
+        F.date_trunc("month", F.col("scheduled_departure")).cast("date").alias("month"),
+    ).agg(
+        F.count(F.lit(1)).alias("departed"),
+        F.avg(F.when(gap > F.lit(minutes * 60_000_000), 1.0).otherwise(0.0)).alias("late_share"),
+        F.avg(gap / F.lit(60_000_000.0)).alias("mean_delay_minutes"),
+    )
+
+
 # --- jobs ----------------------------------------------------------------------
 
 
@@ -135,8 +181,41 @@ def fare_percentiles_approx_job(spark, source_dir):
     return fare_percentiles_approx(Sources(spark, source_dir).ticket_flights)
 
 
+def flight_load_factor_job(spark, source_dir):
+    s = Sources(spark, source_dir)
+    return flight_load_factor(s.flights, s.ticket_flights, s.boarding_passes, s.seats)
+
+
+def airline_monthly_punctuality_job(spark, source_dir):
+    return airline_monthly_punctuality(Sources(spark, source_dir).flights)
+
+
 # --- reference SQL (DuckDB) -----------------------------------------------------
 
+FLIGHT_LOAD_FACTOR_SQL = """
+WITH cap AS (SELECT aircraft_code, count(*) AS seats FROM (SELECT DISTINCT aircraft_code, seat_no FROM seats)
+             GROUP BY aircraft_code),
+s AS (SELECT flight_id, count(DISTINCT ticket_no) AS sold FROM ticket_flights GROUP BY flight_id),
+p AS (SELECT flight_id, count(DISTINCT ticket_no) AS boarded FROM boarding_passes GROUP BY flight_id)
+SELECT f.flight_id, f.aircraft_code, cap.seats, coalesce(s.sold, 0) AS tickets_sold,
+       coalesce(p.boarded, 0) AS boarded,
+       CASE WHEN cap.seats > 0 THEN coalesce(s.sold, 0) / cap.seats END AS sold_share,
+       CASE WHEN cap.seats > 0 THEN coalesce(p.boarded, 0) / cap.seats END AS boarded_share
+FROM flights f LEFT JOIN cap ON f.aircraft_code = cap.aircraft_code
+LEFT JOIN s ON f.flight_id = s.flight_id LEFT JOIN p ON f.flight_id = p.flight_id
+"""
+
+AIRLINE_MONTHLY_PUNCTUALITY_SQL = """
+WITH d AS (SELECT substr(trim(flight_no), 1, 2) AS airline_code,
+                  CAST(date_trunc('month', scheduled_departure) AS DATE) AS month,
+                  date_diff('microsecond', scheduled_departure, actual_departure) AS gap
+           FROM flights WHERE actual_departure IS NOT NULL AND flight_no IS NOT NULL)
+SELECT airline_code, month, count(*) AS departed,
+       avg(CASE WHEN gap > 900000000 THEN 1.0 ELSE 0.0 END) AS late_share,
+       avg(gap / 60000000.0) AS mean_delay_minutes
+FROM d GROUP BY airline_code, month
+"""
+
 FLIGHT_STATUS_FILTER_SQL = """
 WITH f AS (SELECT *, date_diff('microsecond', scheduled_departure, actual_departure) AS gap FROM flights)
 SELECT flight_id, status, scheduled_departure,

@@ -289,13 +289,17 @@ def _ensure_table(spark: SparkSession, name: str, df: DataFrame, path: str) -> N
         spark.catalog.createTable(name, path=path, source="parquet", schema=df.schema)
 
 
-def build_warehouse(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+def build_warehouse(
+    spark: SparkSession, source_dir: str, root: str, rebuild_dimensions: bool = True
+) -> DataFrame:
     """Land the seven source tables in ``ods``, rebuild the dimensions and the
     fact in ``datamart``, and return the row count of every written table.
 
     Each table is overwritten in place (``insertInto(overwrite=True)``), so a
-    rerun replaces rather than appends. Writes are one action per table and
-    are not atomic across tables.
+    rerun replaces rather than appends. With ``rebuild_dimensions=False`` a
+    dimension that already holds rows is left alone (create-once); the fact is
+    always rebuilt. Writes are one action per table and are not atomic across
+    tables.
     """
     src = Sources(spark, source_dir)
     for ns in ("ods", "datamart"):
@@ -320,8 +324,16 @@ def build_warehouse(spark: SparkSession, source_dir: str, root: str) -> DataFram
     }
     for name, df in marts.items():
         target = f"datamart.{name}"
+        existed = spark.catalog.tableExists(target)
         _ensure_table(spark, target, df, f"{root}/datamart/{name}")
-        df.write.insertInto(target, overwrite=True)
+        keep = (
+            not rebuild_dimensions
+            and name.startswith("dim_")
+            and existed
+            and spark.table(target).limit(1).count() > 0
+        )
+        if not keep:
+            df.write.insertInto(target, overwrite=True)
 
     written = [f"ods.{n}" for n in ODS_TABLES] + [f"datamart.{n}" for n in marts]
     counts = [

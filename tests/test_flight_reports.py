@@ -11,6 +11,8 @@ CASES = [
     (fl.flight_status_filter_job, fl.FLIGHT_STATUS_FILTER_SQL),
     (fl.flight_sequence_numbers_job, fl.FLIGHT_SEQUENCE_NUMBERS_SQL),
     (fl.fare_percentiles_job, fl.FARE_PERCENTILES_SQL),
+    (fl.flight_load_factor_job, fl.FLIGHT_LOAD_FACTOR_SQL),
+    (fl.airline_monthly_punctuality_job, fl.AIRLINE_MONTHLY_PUNCTUALITY_SQL),
 ]
 IDS = [job.__name__ for job, _ in CASES]
 

@@ -109,3 +109,16 @@ def test_warehouse_rerun_replaces(spark, small_dir, tmp_path):
         f"{small_dir}/ticket_flights.parquet"
     ).count()
     assert fact.filter(F.col("revenue") < 0).count() == 0
+
+
+def test_create_once_keeps_existing_dimensions(spark, small_dir, mid_dir, tmp_path):
+    root = str(tmp_path / "once")
+    wh.build_warehouse(spark, small_dir, root)
+    second = {r.table_name: r.row_count for r in wh.build_warehouse(spark, mid_dir, root, rebuild_dimensions=False).collect()}
+    flights_small = spark.read.parquet(f"{small_dir}/flights.parquet").count()
+    flights_mid = spark.read.parquet(f"{mid_dir}/flights.parquet").count()
+    assert second["datamart.fact_flights"] == flights_mid
+    assert second["ods.flights"] == flights_mid
+    small_routes = wh.dim_route_job(spark, small_dir).count()
+    assert second["datamart.dim_route"] == small_routes
+    assert flights_small != flights_mid
