@@ -4,9 +4,11 @@ The streaming aggregation is keyed by ``(flight_id, ticket_no)``: repeated
 scans of a ticket fold into one state row (so they count once), and a
 flight holding a tenth of all scans is still spread over many state
 partitions. Nothing is dropped for lateness (there is no watermark). Each
-micro-batch's changed ticket rows are upserted into a ticket table; merging
-minima and maxima is idempotent, so a batch replayed after a failure cannot
-double count. The per-flight result is an ordinary aggregation of that table.
+micro-batch writes only its changed ticket rows, to a folder named by the
+batch id (a replayed batch overwrites its own folder, so nothing is counted
+twice), and the per-flight result folds all batch folders: minima, maxima and
+distinct tickets are unchanged by seeing a ticket row more than once. A batch
+costs what it changed, not the size of everything seen so far.
 """
 
 from __future__ import annotations
@@ -15,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarmac.operators.upsert import ensure_table
 from tarmac.session import job_dir
 from tarmac.sources.tables import table_path
 from tarmac.streaming.common import parquet_stream, run_until_caught_up
@@ -39,22 +40,23 @@ TICKET_SCHEMA = T.StructType(
 )
 
 
-def _merge_batch(spark: SparkSession, table: str, root: str):
+def _write_batch(root: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        current = spark.table(table)
-        merged = (
-            current.unionByName(batch.select(*[f.name for f in TICKET_SCHEMA.fields]))
-            .groupBy("flight_id", "ticket_no")
-            .agg(F.min("first_boarded_at").alias("first_boarded_at"), F.max("last_boarded_at").alias("last_boarded_at"))
+        batch.select(*[f.name for f in TICKET_SCHEMA.fields]).write.mode("overwrite").parquet(
+            f"{root}/tickets/batch={batch_id:08d}"
         )
-        version = f"{root}/tickets/batch-{batch_id:08d}"
-        merged.write.mode("overwrite").parquet(version)
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
-        spark.catalog.refreshTable(table)
 
     return handle
 
 
+def ticket_rows(spark: SparkSession, root: str) -> DataFrame:
+    """All batch outputs folded to one row per (flight_id, ticket_no)."""
+    rows = spark.read.schema(TICKET_SCHEMA).parquet(f"{root}/tickets")
+    return rows.groupBy("flight_id", "ticket_no").agg(
+        F.min("first_boarded_at").alias("first_boarded_at"), F.max("last_boarded_at").alias("last_boarded_at")
+    )
+
+
 def boarded_passengers(tickets: DataFrame) -> DataFrame:
     return tickets.groupBy("flight_id").agg(
         F.count("ticket_no").cast("bigint").alias("passengers"),
@@ -63,16 +65,19 @@ def boarded_passengers(tickets: DataFrame) -> DataFrame:
     )
 
 
-def run_boarding_stream(spark: SparkSession, source: str, root: str, table: str) -> DataFrame:
+def run_boarding_stream(spark: SparkSession, source: str, root: str, table: str | None = None) -> DataFrame:
     """Consume every scan available at ``source`` (resuming from the
     checkpoint under ``root``) and return boarded passengers per flight."""
-    ensure_table(spark, table, TICKET_SCHEMA, f"{root}/tickets/empty")
     scans = parquet_stream(spark, source, SCAN_SCHEMA)
     per_ticket = scans.groupBy("flight_id", "ticket_no").agg(
         F.min("boarded_at").alias("first_boarded_at"), F.max("boarded_at").alias("last_boarded_at")
     )
-    run_until_caught_up(per_ticket, f"{root}/checkpoint", _merge_batch(spark, table, root))
-    return boarded_passengers(spark.table(table))
+    run_until_caught_up(per_ticket, f"{root}/checkpoint", _write_batch(root))
+    spark.createDataFrame([], TICKET_SCHEMA).write.mode("overwrite").parquet(f"{root}/tickets/batch=empty")
+    result = boarded_passengers(ticket_rows(spark, root))
+    if table:
+        result.createOrReplaceTempView(table)
+    return result
 
 
 def boarding_pass_stream_job(spark: SparkSession, source_dir: str) -> DataFrame:
