@@ -20,6 +20,13 @@ def _distinct_safe(col: Column, dtype: T.DataType) -> Column:
     return col
 
 
+def type_name(dtype: T.DataType) -> str:
+    """SQL name of a column type; a timestamp without time zone is "timestamp"."""
+    if isinstance(dtype, T.TimestampNTZType):
+        return "timestamp"
+    return dtype.simpleString()
+
+
 def column_profile(df: DataFrame) -> DataFrame:
     """One row per column: position, type, rows, NULLs and exact distinct non-NULL values.
 
@@ -36,7 +43,7 @@ def column_profile(df: DataFrame) -> DataFrame:
         F.struct(
             F.lit(f.name).alias("column_name"),
             F.lit(i + 1).cast("int").alias("position"),
-            F.lit(f.dataType.simpleString()).alias("data_type"),
+            F.lit(type_name(f.dataType)).alias("data_type"),
             F.col("_rows").cast("bigint").alias("row_count"),
             F.col(f"_n{i}").cast("bigint").alias("null_count"),
             F.col(f"_d{i}").cast("bigint").alias("distinct_count"),

@@ -47,6 +47,7 @@ def test_column_profile_matches_brute_force(spark, odd_dir):
         assert (prof[c].row_count, prof[c].null_count, prof[c].distinct_count) == (n, nulls, distinct)
     assert prof["flight_id"].data_type == "bigint"
     assert prof["flight_no"].data_type == "string"
+    assert prof["scheduled_departure"].data_type == "timestamp"
 
 
 def test_approx_percentiles_within_rank_error(spark, odd_dir):
