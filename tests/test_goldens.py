@@ -67,3 +67,14 @@ def test_threshold_sweep_picks_smallest_best(spark):
     rows = metrics.threshold_sweep(df, "y", "s").collect()
     best = [r.threshold for r in rows if r.is_best]
     assert best == [0.1] and all(r.f1 == 1.0 for r in rows)
+
+
+def test_value_counts_and_large_groups(spark):
+    from tarmac.operators import groups, profile
+
+    df = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "c string")
+    shares = {r.c: (r.rows, r.share) for r in profile.value_counts(df, "c").collect()}
+    assert shares == {"a": (2, pytest.approx(2 / 3)), "b": (1, pytest.approx(1 / 3))}
+    rows = spark.createDataFrame([(1, k) for k in "xxxxyyz"] + [(2, None)] * 5, "i int, k string")
+    assert {r.k for r in groups.in_large_groups(rows, ["k"], 3).collect()} == {"x"}
+    assert {r.k for r in groups.in_small_groups(rows, ["k"], 3).collect()} == {"y", "z"}
