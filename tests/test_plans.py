@@ -43,3 +43,21 @@ def test_department_statistics_use_aggregates_not_windows(spark, mid_dir):
         plan = _plan(job(spark, mid_dir))
         assert "Window" not in plan
         assert "HashAggregate" in plan
+
+
+def test_no_row_at_a_time_python(spark, small_dir):
+    from tarmac.plans import passengers, sales
+
+    jobs = [
+        warehouse.fact_flights_job,
+        warehouse.booking_stats_job,
+        flights.fare_percentiles_job,
+        staff.employee_name_patterns_job,
+        sales.customer_order_totals_job,
+        passengers.passenger_impute_encode_job,
+        delay.delay_features_job,
+        demand.demand_features_job,
+    ]
+    for job in jobs:
+        plan = _plan(job(spark, small_dir))
+        assert "BatchEvalPython" not in plan, job.__name__
