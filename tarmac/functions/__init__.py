@@ -1,0 +1 @@
+"""Column expressions: dates, flight times and distances, numbers, arrays."""

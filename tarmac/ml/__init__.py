@@ -1,0 +1,2 @@
+"""Model fitting over Spark ML: estimators, boosting with early stopping, tree node tables
+and TreeSHAP attributions."""

@@ -1,0 +1 @@
+"""Structured Streaming loads with checkpointed, restartable progress."""
