@@ -177,7 +177,7 @@ def delay_explain_sample_job(spark, source_dir):
     return delay_explain_sample(delay_features_job(spark, source_dir))
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------------
+# --- SQL twins (DuckDB) ----------------------------------------------------------
 
 _KEYED = """
 a AS (SELECT airport_code, any_value(latitude) FILTER (WHERE latitude IS NOT NULL) AS lat,

@@ -190,7 +190,7 @@ def airline_monthly_punctuality_job(spark, source_dir):
     return airline_monthly_punctuality(Sources(spark, source_dir).flights)
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------------
+# --- SQL twins (DuckDB) ----------------------------------------------------------
 
 FLIGHT_LOAD_FACTOR_SQL = """
 WITH cap AS (SELECT aircraft_code, count(*) AS seats FROM (SELECT DISTINCT aircraft_code, seat_no FROM seats)

@@ -67,7 +67,7 @@ def flower_scatter_counts_job(spark, source_dir):
     return flower_scatter_counts(Sources(spark, source_dir).flowers)
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------------
+# --- SQL twins (DuckDB) ----------------------------------------------------------
 
 _KNN = """
 v AS (SELECT id, species, sepal_length_cm AS a, sepal_width_cm AS b, petal_length_cm AS c, petal_width_cm AS d

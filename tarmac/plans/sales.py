@@ -155,7 +155,7 @@ def random_scaled_columns_job(spark, source_dir):
     return random_scaled_columns(Sources(spark, source_dir).part)
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------------
+# --- SQL twins (DuckDB) ----------------------------------------------------------
 
 LIGHT_CUSTOMER_ORDERS_SQL = """
 SELECT o_orderkey, o_custkey, o_orderdate, o_totalprice FROM orders

@@ -214,7 +214,7 @@ def employee_rows_append_job(spark, source_dir):
     return employee_rows_append(spark, _employees(spark, source_dir), table, folder)
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------------
+# --- SQL twins (DuckDB) ----------------------------------------------------------
 
 _STAFF = "WITH staff AS (SELECT DISTINCT * FROM employees) "
 

@@ -403,7 +403,7 @@ def warehouse_build_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_warehouse(spark, source_dir, job_dir(spark, "warehouse"))
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------
+# --- SQL twins (DuckDB) --------------------------------------------------------
 
 FACT_FLIGHTS_SQL = """
 WITH seg AS (SELECT DISTINCT * FROM ticket_flights),
