@@ -5,8 +5,10 @@ plan here range-partitions on the order (one shuffle), numbers rows inside each
 partition with ``monotonically_increasing_id`` (whose low 33 bits are the
 position within the partition), counts rows per partition (a table with one
 row per partition), and adds each partition's running offset through a
-broadcast join. The order must end in a unique key so that positions are
-deterministic and a recomputed partition gets the same numbers.
+broadcast join. The range-partitioned rows are checkpointed first: Spark samples
+the range limits anew for each pass, and numbering and counting must see the
+same partitions. The order must end in a unique key so that positions are
+deterministic.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.session import ship_library
+from tarmac.session import cut_lineage, ship_library
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -44,8 +46,7 @@ def number_rows(
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = _order_columns(order)
     ranged = (
-        df.repartitionByRange(n_parts, *order_cols)
-        .sortWithinPartitions(*order_cols)
+        cut_lineage(df.repartitionByRange(n_parts, *order_cols).sortWithinPartitions(*order_cols))
         .withColumn("_tarmac_mid", F.monotonically_increasing_id())
         .withColumn("_tarmac_part", F.shiftright(F.col("_tarmac_mid"), 33))
         .withColumn("_tarmac_local", F.col("_tarmac_mid").bitwiseAND(F.lit(_LOW_BITS)))
@@ -104,7 +105,7 @@ def running_totals(
     ship_library(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = _order_columns(order)
-    ranged = df.repartitionByRange(n_parts, *order_cols).sortWithinPartitions(*order_cols)
+    ranged = cut_lineage(df.repartitionByRange(n_parts, *order_cols).sortWithinPartitions(*order_cols))
     local_names = [f"{c}{suffix}" for c in cols]
     schema = T.StructType(
         list(df.schema.fields)
