@@ -28,10 +28,10 @@ class FMIndex:
     The text is sorted by suffix (by doubling the compared length), its
     Burrows-Wheeler transform is kept as a wavelet matrix, and every
     ``sample``-th text position is stored at its suffix. ``text`` holds
-    numbers of at least 1; a 0 is put at its end.
+    numbers from 1 to ``largest``; a 0 is put at its end.
     """
 
-    def __init__(self, text: np.ndarray, sample: int = 8):
+    def __init__(self, text: np.ndarray, largest: int, sample: int = 8):
         text = np.append(text, 0).astype(np.int64)
         n = len(text)
         rank = np.unique(text, return_inverse=True)[1]
@@ -47,7 +47,7 @@ class FMIndex:
             if rank.max() == n - 1 or step >= n:
                 break
         bwt = text[order - 1]
-        self.n, self.bits = n, max(1, int(text.max()).bit_length())
+        self.n, self.bits = n, max(1, largest.bit_length())
         self.first = np.append(0, np.cumsum(np.bincount(text, minlength=2**self.bits)))
         self.levels = []
         for bit in range(self.bits - 1, -1, -1):
@@ -136,7 +136,7 @@ class Phrases:
         ends = np.cumsum(np.array(counts, np.int64) + 1)
         hit, items = np.zeros(base + 1, np.int64), [set() for _ in texts]
         if runs and len(self.lengths):
-            index, origin = FMIndex(np.concatenate(runs)), np.concatenate(origin)
+            index, origin = FMIndex(np.concatenate(runs), len(self.vocabulary) + 1), np.concatenate(origin)
             low, high = index.search(self.table, self.lengths)
             found = high - low
             phrase = np.repeat(np.arange(len(found)), found)

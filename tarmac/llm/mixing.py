@@ -87,7 +87,7 @@ def mix(
     share: float = 1.5,
     max_repeats: int = 2,
     block_words: int = 16,
-    shard_docs: int = 20000,
+    shard_docs: int = 4000,
     seed: int = 42,
 ) -> DataFrame:
     """How many words of each document a weighted mix of its sources takes.
