@@ -13,7 +13,7 @@ from tarmac.session import cut_lineage, ship_library
 from tarmac.sources.tables import read_table
 
 #: Bytes of the anchors that bring equal strings together.
-GRAM = 24
+GRAM = 40
 #: Documents are cut into pieces of this size; positions in a piece fit 20 bits.
 PIECE = 1 << 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -78,7 +78,7 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
         after[: max(0, n - step)] = rank[step:]
         rank, step = rank * (int(rank.max()) + 1) + after, step * 2
     while True:
-        order = np.argsort(rank, kind="stable")
+        order = np.argsort(rank)
         key = rank[order]
         rank = np.empty(n, np.int64)
         rank[order] = np.cumsum(np.concatenate([[0], key[1:] != key[:-1]]))
@@ -94,16 +94,17 @@ def repeated_intervals(shards: list[np.ndarray], width: int) -> tuple[np.ndarray
 
     Only the shards' own suffixes are sorted. The merge starts from any interleaving
     and refines it: reading the transforms in the present order and dealing the
-    rows out by the symbol read sorts them by one symbol more. A row opens an
-    interval where its symbol, or the interval it came from, differs from the row
+    rows out by what was read sorts them by that much more. The transforms hold the
+    two symbols before a suffix, so ``width`` must be even. A row opens an interval where its symbol, or the interval it came from, differs from the row
     before. Returns shard, position and interval of every suffix in merged order.
     """
     orders = [suffix_order(text) for text in shards]
-    transforms = [text[order - 1] for text, order in zip(shards, orders)]
+    wide = [text.astype(np.uint16) for text in shards]
+    transforms = [text[order - 2] * np.uint16(256) + text[order - 1] for text, order in zip(wide, orders)]
     source = np.repeat(np.arange(len(shards), dtype=np.uint8), [len(t) for t in shards])
     interval = np.zeros(len(source), np.int32)
     symbols = np.empty(len(source), np.uint16)
-    for _ in range(width):
+    for _ in range(width // 2):
         for number, transform in enumerate(transforms):
             symbols[source == number] = transform
         dealt = np.argsort(symbols, kind="stable")
@@ -120,11 +121,15 @@ def later_strings(texts: list[bytes], doc: np.ndarray, start: np.ndarray, width:
     """Of the ``width``-byte strings in the given texts, those that also start earlier: document, start, count."""
     sizes = np.array([len(t) for t in texts])
     shard_of = np.cumsum(sizes) * max(2, -(-int(sizes.sum()) // shard_bytes)) // (int(sizes.sum()) + 1)
+    # 0 ends a shard and 1 a text. UTF-8 leaves 13 byte values unused, so the others fit below 256.
+    used = np.bincount(np.frombuffer(b"".join(texts), np.uint8), minlength=256) > 0
+    symbol = (np.cumsum(used) + 1).astype(np.uint8)
     shards, docs, places = [], [], []
     for number in np.unique(shard_of):
         own = np.flatnonzero(shard_of == number)
-        data = np.frombuffer(b"\0".join(texts[i] for i in own) + b"\0", np.uint8).astype(np.uint16) + 1
         room = sizes[own] + 1
+        data = symbol[np.frombuffer(b"\0".join(texts[i] for i in own) + b"\0", np.uint8)]
+        data[np.cumsum(room) - 1] = 1
         inside = np.arange(len(data)) - np.repeat(np.cumsum(room) - room, room)
         data[-1] = 0
         shards.append(data)
@@ -173,9 +178,11 @@ def _spans(doc, start, count, key=None, hot=None) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([*arrays, key, hot], [*SPANS, "key", "hot"])
 
 
-def repeated_strings(docs: DataFrame, width: int = 100, shard_bytes: int = 1 << 19, hot_texts: int = 5000) -> DataFrame:
+def repeated_strings(docs: DataFrame, width: int = 100, shard_bytes: int = 1 << 17, hot_texts: int = 5000) -> DataFrame:
     """Starts of all ``width``-byte strings that also start earlier, as ``doc_id``, ``start``, ``count``.
 
+    ``docs`` has an integer ``doc_id`` and the ``text`` as bytes.
+
     1. Documents are cut into runs of strings with a common anchor. A run equal to
        an earlier one of its batch is settled at once, so copies cost little.
     2. Runs meet by anchor. Equal runs are settled by their hash; anchors with one
@@ -186,12 +193,11 @@ def repeated_strings(docs: DataFrame, width: int = 100, shard_bytes: int = 1 <<
     """
     spark = docs.sparkSession
     ship_library(spark)
-    docs = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
 
     def cut(batches):
         for batch in batches:
             ids, parts = batch.column("doc_id").to_pylist(), []
-            for row in np.argsort(np.array(ids, np.int64), kind="stable"):
+            for row in np.unique(np.array(ids, np.int64), return_index=True)[1]:
                 data = np.frombuffer(batch.column("text")[int(row)].as_py() or b"", np.uint8)
                 for at in range(0, max(1, len(data) - width + 1), PIECE - width + 1):
                     start, count, key, whole = anchored_runs(data[at : at + PIECE], width)
@@ -213,7 +219,9 @@ def repeated_strings(docs: DataFrame, width: int = 100, shard_bytes: int = 1 <<
         for table in _groups(batches, [*SPANS, "key", "whole", "known"], 1 << 23):
             doc, start, count, key, whole, known = (table.column(c).to_numpy() for c in table.column_names)
             order = np.lexsort((start, doc, whole, known, key))
-            doc, start, count, key, whole, known = (x[order] for x in (doc, start, count, key, whole, known))
+            same = [x[order] for x in (key, whole, doc, start)]
+            once = np.concatenate([[True], np.any([x[1:] != x[:-1] for x in same], axis=0)])  # a repeated row counts once
+            doc, start, count, key, whole, known = (x[order][once] for x in (doc, start, count, key, whole, known))
             new_key = np.concatenate([[True], (key[1:] != key[:-1]) | (known[1:] != known[:-1])])
             first = (new_key | np.concatenate([[True], whole[1:] != whole[:-1]])) & ~known
             texts = np.add.reduceat(first.astype(np.int64), np.flatnonzero(new_key))[np.cumsum(new_key) - 1]
@@ -224,7 +232,7 @@ def repeated_strings(docs: DataFrame, width: int = 100, shard_bytes: int = 1 <<
         for batch in batches:
             rows = []
             for doc, text, runs in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "runs"))):
-                for r in runs:
+                for r in runs or ():
                     piece = text[r["start"] : r["start"] + r["count"] + width - 1]
                     if not r["hot"]:
                         rows.append((r["key"], doc, r["start"], piece))
@@ -236,7 +244,7 @@ def repeated_strings(docs: DataFrame, width: int = 100, shard_bytes: int = 1 <<
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["key", "doc_id", "start", "piece"])
 
     def merge(batches):
-        for table in _groups(batches, ["doc_id", "start", "piece"], 1 << 20):
+        for table in _groups(batches, ["doc_id", "start", "piece"], 1 << 18):
             doc, start = table.column("doc_id").to_numpy(), table.column("start").to_numpy()
             yield _spans(*later_strings(table.column("piece").to_pylist(), doc, start, width, shard_bytes))
 
@@ -244,7 +252,7 @@ def repeated_strings(docs: DataFrame, width: int = 100, shard_bytes: int = 1 <<
     runs = docs.mapInArrow(cut, f"{span}, key bigint, whole bigint, known boolean")
     met = cut_lineage(runs.repartition("key").sortWithinPartitions("key").mapInArrow(meet, f"{span}, key bigint, hot boolean"))
     open_ = met.where("key IS NOT NULL").groupBy("doc_id").agg(F.collect_list(F.struct("start", "count", "key", "hot")).alias("runs"))
-    pieces = docs.join(open_, "doc_id").mapInArrow(fetch, "key bigint, doc_id bigint, start bigint, piece binary")
+    pieces = docs.join(open_, "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(fetch, "key bigint, doc_id bigint, start bigint, piece binary")
     merged = pieces.repartition("key").sortWithinPartitions("key").mapInArrow(merge, span)
     return met.where("key IS NULL").select(*SPANS).unionByName(merged)
 
@@ -260,7 +268,7 @@ def remove_repeated_spans(docs: DataFrame, width: int = 100) -> DataFrame:
     Null text counts as empty. ``doc_id`` must be an integer; repeated rows count
     as one document. Other columns are ignored; an empty table gives an empty result.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text")).dropDuplicates(["doc_id"])
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     spans = repeated_strings(docs, width).groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
 
     def remove(batches):
