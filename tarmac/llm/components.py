@@ -36,6 +36,12 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).unionByName(roots)
 
 
+def small_side(table: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
+    """Mark a computed table of short rows for broadcast if it has at most ``max_rows``; beyond, joins shuffle."""
+    table = cut_lineage(table)
+    return F.broadcast(table) if table.count() <= max_rows else table
+
+
 def _mark(edges: DataFrame) -> tuple:
     row = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
     return tuple(row)
