@@ -9,13 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path, local or in any store Spark reads, is a folder."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
+
+
 def parquet_stream(
     spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int = 1
 ) -> DataFrame:
     """A Parquet file stream in file order. ``path`` may be a folder of files
     or one file (streamed through its folder with a file-name filter)."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet") and not os.path.isdir(path):
+    if path.endswith(".parquet") and not _is_folder(spark, path):
         folder, name = os.path.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder or ".")
     return reader.parquet(path)
