@@ -96,6 +96,15 @@ def test_lines_keep_their_first_occurrence(docs):
     assert (found[2].text, found[3].text, found[8].text, found[0].text) == (PASSAGE, "", "one\ntwo\none", None)
 
 
+def test_lines_with_one_changed_word_are_mostly_found(spark):
+    lines = [[f"w{i}x{j}" for j in range(40)] for i in range(100)]
+    rows = [(i, " ".join(line)) for i, line in enumerate(lines)]
+    rows += [(100 + i, " ".join(line[:i % 40] + ["other"] + line[i % 40 + 1 :])) for i, line in enumerate(lines)]
+    found = by_id(fuzzy_lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")))
+    assert not any(found[i].n_removed for i in range(100))
+    assert sum(found[100 + i].n_removed for i in range(100)) >= 75
+
+
 def test_token_counts_equal_the_tokenizer(spark, docs):
     from tokenizers import Tokenizer, models, pre_tokenizers
 
