@@ -105,6 +105,20 @@ def test_lines_with_one_changed_word_are_mostly_found(spark):
     assert sum(found[100 + i].n_removed for i in range(100)) >= 75
 
 
+def test_all_lines_down_to_the_similarity_are_found(spark):
+    # Made-up words; changed, dropped and added ones, up to a fifth of the longer line.
+    rows, shapes = [], [(5, 1), (8, 1), (10, 1), (10, 2), (20, 1), (20, 4), (40, 8)]
+    for shape, (n, edits) in enumerate(shapes):
+        for i in range(30):
+            line = [f"w{shape}x{i}x{j}" for j in range(n)]
+            at = {(i + j * n // edits) % n for j in range(edits)}
+            swapped = [f"new{j}" if j in at else w for j, w in enumerate(line)]
+            dropped = [w for j, w in enumerate(line) if j not in at]
+            rows += [" ".join(line), " ".join(swapped), " ".join(dropped if n > 5 else swapped)]
+    found = by_id(fuzzy_lines.drop_repeated_lines(spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string")))
+    assert [found[i].n_removed for i in range(len(rows))] == [0, 1, 1] * (len(rows) // 3)
+
+
 def test_token_counts_equal_the_tokenizer(spark, docs):
     from tokenizers import Tokenizer, models, pre_tokenizers
 
