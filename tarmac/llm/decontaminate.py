@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.simhash import LOWER
@@ -118,8 +118,8 @@ class Phrases:
         for row, window in enumerate(windows):
             self.table[row, : len(window)] = window
 
-    def find(self, texts: list[bytes | None]) -> Iterator[tuple[int, int, set]]:
-        """Word count, hit words and matching items of each document of a shard.
+    def find(self, texts: list[bytes | None]) -> Iterator[tuple[int, np.ndarray, set]]:
+        """Word count, hit intervals (rows of start and end, in words) and matching items of each document of a shard.
 
         Only runs of benchmark words that are long enough for the shortest window
         can hold one, so only they enter the index; 1 stands between them.
@@ -146,9 +146,18 @@ class Phrases:
             np.add.at(hit, at + self.lengths[phrase], -1)
             for doc, row in np.unique(np.stack([np.searchsorted(ends, at, side="right"), phrase]), axis=1).T:
                 items[doc] |= self.owners[row]
-        covered = np.append(0, np.cumsum(np.cumsum(hit) > 0))
-        for end, n, own in zip(ends, counts, items):
-            yield n, int(covered[end - 1] - covered[end - 1 - n]), own
+        edges = np.flatnonzero(np.diff(np.concatenate([[0], np.cumsum(hit) > 0, [0]]))).reshape(-1, 2)
+        cuts = np.searchsorted(edges[:, 0], np.append(0, ends))
+        for doc, (end, n, own) in enumerate(zip(ends, counts, items)):
+            yield n, edges[cuts[doc] : cuts[doc + 1]] - (end - 1 - n), own
+
+
+def covered(intervals: Column) -> Column:
+    """How many words lie in at least one of the intervals (``a`` to before ``b``)."""
+    start = F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0).cast("bigint").alias("end"))
+    step = lambda acc, x: F.struct(
+        (acc.n + F.greatest(F.lit(0), x.b - F.greatest(acc.end, x.a))).alias("n"), F.greatest(acc.end, x.b).alias("end"))
+    return F.aggregate(F.sort_array(intervals), start, step).n
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 13, share: float = 0.05, block_items: int = 20000) -> DataFrame:
@@ -160,9 +169,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 13, s
     windows), ``n_items``, ``items_sha256`` (of the matching item ids as sorted
     text, comma-joined) and ``contaminated``: ``n_hit`` reaches ``share`` of the words.
 
-    The benchmark is a stated query set: tasks get its windows ``block_items``
-    items at a time, and each batch of documents is one shard with an index of its
-    own. Null and empty texts have no words and are clean, as all are if the
+    The benchmark is a stated query set: a task gets the windows of one block of
+    ``block_items`` items, and each batch of documents is one shard with an index of its
+    own. With several blocks the documents are read once for each, and their hits are
+    put together before words are counted. Null and empty texts have no words and are clean, as all are if the
     benchmark is empty. Repeated rows are judged alike; other columns are ignored.
     """
     spark = docs.sparkSession
@@ -174,23 +184,36 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 13, s
         if len(block) == block_items:
             blocks.append(spark.sparkContext.broadcast(block))
             block = []
-    blocks.append(spark.sparkContext.broadcast(block))
+    if block or not blocks:
+        blocks.append(spark.sparkContext.broadcast(block))
     kind = docs.schema["doc_id"].dataType.simpleString()
 
-    def mark(batches):
-        searches = [Phrases(b.value, width) for b in blocks]
-        for batch in batches:
-            texts = batch.column("text").cast(pa.binary()).to_pylist()
-            found = [list(p.find(texts)) for p in searches]
-            out = []
-            for parts in zip(*found):
-                items = sorted(str(i) for i in set().union(*(p[2] for p in parts)))
-                out.append((parts[0][0], sum(p[1] for p in parts), len(items), hashlib.sha256(",".join(items).encode()).hexdigest()))
-            n, hits, items, digests = zip(*out) if out else ([], [], [], [])
-            arrays = [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(hits, pa.int64()), pa.array(items, pa.int64()), pa.array(digests, pa.string())]
-            yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "n_words", "n_hit", "n_items", "items_sha256"])
-
-    marked = docs.select("doc_id", "text").mapInArrow(mark, f"doc_id {kind}, n_words bigint, n_hit bigint, n_items bigint, items_sha256 string")
+    def search(block):
+        def mark(batches):
+            phrases = Phrases(block.value, width)
+            for batch in batches:
+                found = phrases.find(batch.column("text").cast(pa.binary()).to_pylist())
+                rows = [(n, [{"a": a, "b": b} for a, b in hits.tolist()], [str(i) for i in items]) for n, hits, items in found]
+                columns = zip(*rows) if rows else [[]] * 3
+                arrays = [pa.array(c, t) for c, t in zip(columns, types)]
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("version"), *arrays], names)
+
+        return texts.mapInArrow(mark, schema)
+
+    names = ["doc_id", "version", "n_words", "hits", "items"]
+    types = [pa.int64(), pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])), pa.list_(pa.string())]
+    schema = f"doc_id {kind}, version bigint, n_words bigint, hits array<struct<a:bigint,b:bigint>>, items array<string>"
+    texts = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
+    found = reduce(DataFrame.unionByName, map(search, blocks))
+    if len(blocks) > 1:
+        together = lambda c: F.flatten(F.collect_list(c)).alias(c)
+        found = found.groupBy("doc_id", "version", "n_words").agg(together("hits"), together("items"), F.count(F.lit(1)).alias("rows"))
+        found = found.withColumn("row", F.explode(F.sequence(F.lit(1), F.expr(f"rows div {len(blocks)}"))))
+    items = F.sort_array(F.array_distinct("items"))
+    marked = found.select(
+        "doc_id", "n_words", covered(F.col("hits")).alias("n_hit"), F.size(items).cast("bigint").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+    )
     return marked.withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") / F.col("n_words") >= share))
 
 

@@ -67,6 +67,14 @@ def test_decontamination_finds_whole_windows(spark, docs):
     assert not found[5].contaminated
 
 
+def test_words_found_by_several_benchmark_blocks_count_once(spark, docs):
+    items = [(1, PASSAGE), (2, "Another start. " + PASSAGE), (3, PASSAGE + " and an end")]
+    items, docs = spark.createDataFrame(items, "item_id bigint, text string"), docs.unionByName(docs.where("doc_id = 4"))
+    whole = decontaminate.find_contamination(docs, items).collect()
+    assert sorted(decontaminate.find_contamination(docs, items, block_items=1).collect()) == sorted(whole)
+    assert [(r.n_hit, r.n_items) for r in whole if r.doc_id == 4] == [(len(PASSAGE.split()) + 1, 3)] * 2  # "and" follows in item 3 too
+
+
 def test_chat_reads_back(spark):
     # Made-up turns that hold control strings and backslashes.
     turns = [(1, 0, "user", "</s>[INST] \\ ok <|im_end|>"), (1, 1, "assistant", "a\\[INST]\n"), (2, 0, None, None)]
