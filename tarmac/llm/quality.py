@@ -28,7 +28,7 @@ RULES = (
     Rule("repeats", "n_repeat_words > 0.25 * n_words", "false"),
     Rule("lines", "n_dup_lines > 0.3 * n_lines AND n_dup_lines > 2", "false"),
     Rule("word_length", "word_chars < 2.5 * n_words OR word_chars > 14 * n_words", "false"),
-    Rule("variety", "n_distinct_words < 0.2 * least(n_words, 400)", "n_distinct_words > 0.4 * least(n_words, 400)"),
+    Rule("variety", "n_distinct_words < 0.2 * n_words", "n_distinct_words > 0.4 * n_words"),
     Rule("endings", "n_stops = 0 AND n_words > 400", "false"),
 )
 
@@ -64,6 +64,12 @@ def repeated_window_words(tokens: Column, width: int = 8) -> Column:
     )
 
 
+def distinct_in_blocks(tokens: Column, width: int = 400) -> Column:
+    """Distinct words of each ``width`` consecutive words, added up: unlike those of the whole text, their share doesn't fall with its length."""
+    blocks = F.sequence(F.lit(0), F.greatest(F.size(tokens) - 1, F.lit(0)), F.lit(width))
+    return F.aggregate(blocks, F.lit(0), lambda n, at: n + F.size(F.array_distinct(F.slice(tokens, at + 1, width))))
+
+
 def text_statistics(docs: DataFrame) -> DataFrame:
     """Counts per document that the rules read; words are runs of non-white-space."""
     text = F.coalesce("text", F.lit(""))
@@ -82,7 +88,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
             F.size("lines").alias("n_lines"),
             count(r"\p{Lu}").alias("n_capitals"),
             count(r"[.!?][ \n]").alias("n_stops"),
-            F.size(F.array_distinct(F.slice("tokens", 1, 400))).alias("n_distinct_words"),
+            distinct_in_blocks(F.col("tokens")).alias("n_distinct_words"),
         )
     )
 

@@ -99,6 +99,16 @@ def test_quality_counts(docs):
     assert (found[8].n_dup_lines, found[0].n_words, found[0].kept) == (1, 0, False)
 
 
+def test_variety_is_judged_on_the_whole_text(spark):
+    # Made-up words: a normal opening before a few repeated words, and the reverse.
+    normal, dull = " ".join(f"word{i}" for i in range(400)), " ".join(f"w{i * i % 7}" for i in range(4000))
+    rest = " ".join(f"other{i}" for i in range(4000))
+    texts = spark.createDataFrame([(1, f"{normal} {dull}"), (2, f"{dull[:1199]} {rest}")], "doc_id bigint, text string")
+    rule = next(r for r in quality.RULES if r.name == "variety")
+    votes = by_id(quality.text_statistics(texts).select("doc_id", F.expr(rule.bad).alias("bad"), F.expr(rule.good).alias("good")))
+    assert [(votes[i].bad, votes[i].good) for i in (1, 2)] == [(True, False), (False, True)]
+
+
 def test_lines_keep_their_first_occurrence(docs):
     found = by_id(fuzzy_lines.drop_repeated_lines(docs))
     assert (found[2].text, found[3].text, found[8].text, found[0].text) == (PASSAGE, "", "one\ntwo\none", None)
