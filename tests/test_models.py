@@ -6,7 +6,7 @@ from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from tarmac.ml.boosting import stopping_round
+from tarmac.ml.boosting import BoostedFit, stopping_round
 from tarmac.ml.models import assemble
 from tarmac.ml.trees import load_ensemble, score_margins, split_statistics
 from tarmac.plans import classifier_heads, delay, delay_models, demand_models, passenger_models
@@ -98,3 +98,16 @@ def test_mlp_head_history(spark, small_dir):
     assert [r.epoch for r in hist] == list(range(1, 11))
     assert [r.phase for r in hist] == [1] * 5 + [2] * 5
     assert all(0 <= r.val_accuracy <= 1 and r.train_loss > 0 for r in hist)
+
+
+def test_final_demand_model_is_fitted_on_all_rows(spark, monkeypatch):
+    fits = []
+
+    def fit(rows, valid_rows, n_features, path, max_rounds, **settings):
+        fits.append((rows.count(), valid_rows and valid_rows.count(), max_rounds))
+        return BoostedFit(None, 7, None, path)
+
+    monkeypatch.setattr(demand_models, "fit_boosted", fit)
+    rows = spark.range(100).selectExpr("id AS position", "double(id) AS x", f"double(id) AS {demand_models.TARGET}")
+    demand_models.fit_final(rows, ["x"], "f7", "unused")
+    assert fits == [(90, 10, 200), (100, None, 7)]
