@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import re
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.llm.components import small_side
 from tarmac.session import cut_lineage, ship_library
 from tarmac.sources.tables import read_table
 
@@ -61,25 +63,37 @@ def _written(spans) -> str:
     return ",".join(f"{kind}:{start}:{end}" for start, kind, end in spans)
 
 
-def _context(text: str, start: int, end: int, reach: int) -> list[tuple[int, int, str]]:
-    before = [(m.start(), m.end(), m[0].lower()) for m in WORD.finditer(text, max(0, start - 40 * reach), start)]
-    after = []
-    for m in WORD.finditer(text, end, min(len(text), end + 40 * reach)):
-        after.append((m.start(), m.end(), m[0].lower()))
-        if len(after) == reach:
-            break
-    return before[-reach:] + after
+def _context(text: str, start: int, end: int, reach: int) -> list[str]:
+    before = [m[0].lower() for m in WORD.finditer(text, max(0, start - 40 * reach), start)]
+    after = (m[0].lower() for m in WORD.finditer(text, end, min(len(text), end + 40 * reach)))
+    return before[-reach:] + list(islice(after, reach))
+
+
+def find_terms(text: str, terms: set[str]) -> list[tuple[int, int]]:
+    """Every occurrence of the terms outside personal data, which has spans of its own."""
+    found, reach, spans = [], 0, iter([*find_personal_data(text), (len(text) + 1, 0, 0)])
+    start, _, end = next(spans)
+    for m in WORD.finditer(text):
+        while start < m.end():
+            reach = max(reach, end)
+            start, _, end = next(spans)
+        if m.start() >= reach and m[0].lower() in terms:
+            found.append((m.start(), m.end()))
+    return found
 
 
 def find_private_data(docs: DataFrame, reach: int = 5, min_contexts: int = 3, disclosure: float = 0.8) -> DataFrame:
-    """Find personal data and nearby words that reveal it.
+    """Find personal data and the words that reveal it.
 
     Base spans are e-mail addresses, IP addresses, payment cards that pass the
-    Luhn check and phone numbers. A word within ``reach`` words of a value reveals
-    that value if knowing the word tells who is meant: of all documents with the
-    word, a share of at least ``disclosure`` holds the same value next to it. The
-    share is estimated from the whole corpus, over at least ``min_contexts``
-    different surroundings, so copies of one document are no evidence.
+    Luhn check and phone numbers. A word reveals a value if knowing the word tells
+    who is meant: of all documents with the word, a share of at least
+    ``disclosure`` holds the value too, anywhere in the text. The share is
+    estimated from the whole corpus, over at least ``min_contexts`` documents in
+    which the ``reach`` words on each side of the value differ, so copies of one
+    document are no evidence. Words that stand that near to a value in as many
+    different surroundings count too, also within one document. Every occurrence
+    of a revealing word is a span, in all documents, with the value or without.
 
     Returns ``doc_id``, the counts ``n_email``, ``n_ip``, ``n_card``, ``n_phone``
     and ``n_term``, ``base_sha256`` (of the base spans as ``kind:start:end``, in
@@ -101,8 +115,8 @@ def find_private_data(docs: DataFrame, reach: int = 5, min_contexts: int = 3, di
                 for start, k, end in spans:
                     value = hashlib.blake2b(f"{k}:{text[start:end].lower()}".encode(), digest_size=12).hexdigest()
                     words = _context(text, start, end, reach)
-                    place = hashlib.blake2b(" ".join(w for _, _, w in words).encode(), digest_size=8).hexdigest()
-                    near += [{"value": value, "place": place, "term": w, "a": a, "b": b} for a, b, w in words]
+                    place = hashlib.blake2b(" ".join(words).encode(), digest_size=8).hexdigest()
+                    near.append({"value": value, "place": place, "terms": words})
                 base = _written((s, KINDS[k], e) for s, k, e in spans)
                 counts = [sum(s[1] == k for s in spans) for k in range(4)]
                 rows.append((*counts, base, near))
@@ -110,21 +124,40 @@ def find_private_data(docs: DataFrame, reach: int = 5, min_contexts: int = 3, di
             types = [pa.int64()] * 4 + [pa.string(), near_type]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *[pa.array(c, t) for c, t in zip(columns, types)]], names)
 
-    near_type = pa.list_(pa.struct([("value", pa.string()), ("place", pa.string()), ("term", pa.string()), ("a", pa.int64()), ("b", pa.int64())]))
+    near_type = pa.list_(pa.struct([("value", pa.string()), ("place", pa.string()), ("terms", pa.list_(pa.string()))]))
     names = ["doc_id", *[f"n_{k}" for k in KINDS], "base", "near"]
-    schema = f"doc_id {kind}, n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, base string, near array<struct<value:string,place:string,term:string,a:bigint,b:bigint>>"
+    schema = f"doc_id {kind}, n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, base string, near array<struct<value:string,place:string,terms:array<string>>>"
     found = cut_lineage(docs.select("doc_id", "text").mapInArrow(scan, schema))
 
-    near = found.select("doc_id", F.explode("near").alias("x")).select("doc_id", "x.*")
-    together = near.groupBy("value", "term").agg(F.countDistinct("place").alias("places"), F.countDistinct("doc_id").alias("n_both"))
-    together = cut_lineage(together.where(F.col("places") >= min_contexts))
+    def mark(batches):
+        for batch in batches:
+            texts, terms = batch.column("text").to_pylist(), batch.column("terms").to_pylist()
+            spans = [[{"a": a, "kind": "term", "b": b} for a, b in find_terms(t, set(own))] for t, own in zip(texts, terms)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(spans, added_type)], ["doc_id", "added"])
+
+    added_type = pa.list_(pa.struct([("a", pa.int64()), ("kind", pa.string()), ("b", pa.int64())]))
     held = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}]{3,}"), F.lit(0)))
-    spread = docs.select(F.explode(held).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
-    telling = together.join(spread, "term").where(F.col("n_both") / F.col("n_term") >= disclosure).select("value", "term")
-    added = (
-        near.join(telling, ["value", "term"]).groupBy("doc_id").agg(F.collect_set(F.struct("a", F.lit("term").alias("kind"), "b")).alias("added"))
-    )
-    pieces = F.transform(F.split("base", ","), lambda s: F.struct(
+    near = found.select("doc_id", F.inline("near"))
+    close = near.select("doc_id", "value", "place", F.explode("terms").alias("term")).groupBy("value", "term")
+    close = close.agg(F.countDistinct("place").alias("places"), F.countDistinct("doc_id").alias("n_both"))
+
+    # Only values in enough different surroundings can be revealed, so only their documents are split into words here.
+    holders = near.groupBy("doc_id", "value").agg(F.min("place").alias("place"))
+    often = holders.groupBy("value").agg(F.countDistinct("place").alias("places")).where(F.col("places") >= min_contexts)
+    holders = holders.join(small_side(often.select("value")), "value").groupBy("doc_id").agg(F.collect_list(F.struct("value", "place")).alias("values"))
+    far = docs.select("doc_id", "text").join(small_side(holders), "doc_id").select("values", F.explode(held).alias("term")).select("term", F.inline("values"))
+    far = far.groupBy("value", "term", "place").agg(F.count(F.lit(1)).alias("n")).groupBy("value", "term")
+    far = far.agg(F.count(F.lit(1)).alias("places"), F.sum("n").alias("n_both"))
+
+    together = close.unionByName(far).where(F.col("places") >= min_contexts).groupBy("term").agg(F.max("n_both").alias("n_both"))
+    together = small_side(together)
+    words = docs.select("doc_id", F.explode(held).alias("term"))
+    spread = words.join(together, "term").groupBy("term").agg(F.count(F.lit(1)).alias("n_term"), F.first("n_both").alias("n_both"))
+    telling = small_side(spread.where(F.col("n_both") / F.col("n_term") >= disclosure).select("term"))
+    terms = words.join(telling, "term").groupBy("doc_id").agg(F.collect_set("term").alias("terms"))
+    added = docs.select("doc_id", "text").join(small_side(terms), "doc_id").mapInArrow(mark, f"doc_id {kind}, added array<struct<a:bigint,kind:string,b:bigint>>")
+    added = added.where(F.size("added") > 0).groupBy("doc_id").agg(F.first("added").alias("added"))
+    pieces = F.transform(F.filter(F.split("base", ","), lambda s: s != ""), lambda s: F.struct(
         F.split(s, ":")[1].cast("bigint").alias("a"), F.split(s, ":")[0].alias("kind"), F.split(s, ":")[2].cast("bigint").alias("b")))
     every = F.array_sort(F.concat(pieces, F.col("added")))
     joined = F.array_join(F.transform(every, lambda s: F.concat_ws(":", s.kind, s.a, s.b)), ",")

@@ -154,6 +154,16 @@ def test_personal_data_spans():
     assert spans == [("email", "a@b.c"), ("ip", "1.2.3.4"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (555) 010-9999")]
 
 
+def test_revealing_words_are_marked_wherever_they_stand(spark):
+    # Made-up letters: the name stands far from the number, and once without it.
+    filler = lambda i: " ".join(f"{a}{b}{'abcde'[i]}" for a in "klmno" for b in "pqrst")
+    letters = [(i, f"Zarquon writes. {filler(i)} +1 555 010 9999 {filler(i)} zarquon") for i in range(4)] + [(4, "Dear Zarquon, hello")]
+    docs = spark.createDataFrame(letters, "doc_id bigint, text string")
+    spans = private_data.find_private_data(docs)
+    assert [by_id(spans)[i].n_term for i in range(5)] == [3, 3, 3, 3, 1]  # "writes" stands in the four letters only
+    assert not any("zarquon" in r.text.lower() for r in private_data.redact(docs, spans).collect())
+
+
 def test_toxicity_on_held_out_labels(spark, mid_dir):
     found = toxicity.score_toxicity_job(spark, mid_dir).join(spark.read.parquet(f"{mid_dir}/labels.parquet"), "doc_id").where("held_out")
     assert found.where(F.col("predicted") == F.col("toxic")).count() >= 0.9 * found.count()
