@@ -35,7 +35,19 @@ def _scramble(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def anchored_runs(data: np.ndarray, width: int, seed: int = 1) -> tuple[np.ndarray, ...]:
+def _sums(data: np.ndarray) -> np.ndarray:
+    """Sums of which the difference of two, divided by a power of the base, is a hash of the bytes between."""
+    table = _scramble(np.arange(1, 257, dtype=np.uint64) * np.uint64(3) * _MIX)
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(table[data] * _POWERS[: len(data)], dtype=np.uint64)])
+
+
+def string_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """A hash of each ``width``-byte string."""
+    total = _sums(data)
+    return _scramble((total[width:] - total[:-width]) * _INVERSES[: len(data) - width + 1])
+
+
+def anchored_runs(data: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
     """Runs of consecutive ``width``-byte strings that share an anchor.
 
     The anchor of a string is its ``GRAM``-byte part of least hash, the leftmost of
@@ -44,8 +56,7 @@ def anchored_runs(data: np.ndarray, width: int, seed: int = 1) -> tuple[np.ndarr
     """
     if len(data) < width:
         return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2
-    table = _scramble(np.arange(1, 257, dtype=np.uint64) * np.uint64(2 * seed + 1) * _MIX)
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(table[data] * _POWERS[: len(data)], dtype=np.uint64)])
+    total = _sums(data)
     low = np.uint64(PIECE - 1)
     grams = _scramble((total[GRAM:] - total[:-GRAM]) * _INVERSES[: len(data) - GRAM + 1])
     least = (grams & ~low) | np.arange(len(grams), dtype=np.uint64)
@@ -101,7 +112,7 @@ def repeated_intervals(shards: list[np.ndarray], width: int) -> tuple[np.ndarray
     orders = [suffix_order(text) for text in shards]
     wide = [text.astype(np.uint16) for text in shards]
     transforms = [text[order - 2] * np.uint16(256) + text[order - 1] for text, order in zip(wide, orders)]
-    source = np.repeat(np.arange(len(shards), dtype=np.uint8), [len(t) for t in shards])
+    source = np.repeat(np.arange(len(shards), dtype=np.int32), [len(t) for t in shards])
     interval = np.zeros(len(source), np.int32)
     symbols = np.empty(len(source), np.uint16)
     for _ in range(width // 2):
@@ -187,9 +198,11 @@ def repeated_strings(docs: DataFrame, width: int = 100, shard_bytes: int = 1 <<
        an earlier one of its batch is settled at once, so copies cost little.
     2. Runs meet by anchor. Equal runs are settled by their hash; anchors with one
        run hold nothing that repeats and end here.
-    3. Different runs with the same anchor get their text. Those of anchors with over
-       ``hot_texts`` runs are cut again by anchors of a second hash, which spreads them.
-    4. Their texts form shards whose transforms are merged to find common strings.
+    3. Different runs with the same anchor get their text. Their texts form shards
+       whose transforms are merged to find common strings.
+    4. Anchors with over ``hot_texts`` runs, as in a phrase that stands in very many
+       surroundings, would fill one task. Their strings meet by a hash of all their
+       bytes instead, so equal ones still meet and different ones part.
     """
     spark = docs.sparkSession
     ship_library(spark)
@@ -233,16 +246,20 @@ def repeated_strings(docs: DataFrame, width: int = 100, shard_bytes: int = 1 <<
             rows = []
             for doc, text, runs in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "runs"))):
                 for r in runs or ():
-                    piece = text[r["start"] : r["start"] + r["count"] + width - 1]
-                    if not r["hot"]:
-                        rows.append((r["key"], doc, r["start"], piece))
-                        continue
-                    for a, n, k, _ in zip(*anchored_runs(np.frombuffer(piece, np.uint8), width, seed=2)):
-                        rows.append((int(np.int64(np.uint64(k))) if k < 1 << 63 else int(k) - (1 << 64), doc, r["start"] + int(a), piece[a : a + n + width - 1]))
+                    rows.append((r["key"], doc, r["start"], text[r["start"] : r["start"] + r["count"] + width - 1]))
             columns = list(zip(*rows)) if rows else [[]] * 4
             types = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["key", "doc_id", "start", "piece"])
 
+    def single(batches):
+        for batch in batches:
+            for doc, text, runs in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "runs"))):
+                data = np.frombuffer(text, np.uint8)
+                keys = np.concatenate([string_hashes(data[r["start"] : r["start"] + r["count"] + width - 1], width) for r in runs])
+                start = np.concatenate([np.arange(r["start"], r["start"] + r["count"]) for r in runs])
+                arrays = [pa.array(x) for x in (np.full(len(start), doc, np.int64), start, keys.view(np.int64))]
+                yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "start", "key"])
+
     def merge(batches):
         for table in _groups(batches, ["doc_id", "start", "piece"], 1 << 18):
             doc, start = table.column("doc_id").to_numpy(), table.column("start").to_numpy()
@@ -251,10 +268,17 @@ def repeated_strings(docs: DataFrame, width: int = 100, shard_bytes: int = 1 <<
     span = "doc_id bigint, start bigint, count bigint"
     runs = docs.mapInArrow(cut, f"{span}, key bigint, whole bigint, known boolean")
     met = cut_lineage(runs.repartition("key").sortWithinPartitions("key").mapInArrow(meet, f"{span}, key bigint, hot boolean"))
-    open_ = met.where("key IS NOT NULL").groupBy("doc_id").agg(F.collect_list(F.struct("start", "count", "key", "hot")).alias("runs"))
+    gathered = lambda runs: runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count", "key")).alias("runs"))
+    open_, hot = gathered(met.where("key IS NOT NULL AND NOT hot")), met.where("key IS NOT NULL AND hot")
     pieces = docs.join(open_, "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(fetch, "key bigint, doc_id bigint, start bigint, piece binary")
     merged = pieces.repartition("key").sortWithinPartitions("key").mapInArrow(merge, span)
-    return met.where("key IS NULL").select(*SPANS).unionByName(merged)
+    found = met.where("key IS NULL").select(*SPANS).unionByName(merged)
+    if hot.isEmpty():
+        return found
+    strings = cut_lineage(docs.join(gathered(hot), "doc_id").select("doc_id", "text", "runs").mapInArrow(single, "doc_id bigint, start bigint, key bigint"))
+    firsts = strings.groupBy("key").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    later = strings.join(firsts, "key").where(F.struct("doc_id", "start") != F.col("first"))
+    return found.unionByName(later.select("doc_id", "start", F.lit(1).cast("bigint").alias("count")))
 
 
 def remove_repeated_spans(docs: DataFrame, width: int = 100) -> DataFrame:

@@ -44,6 +44,24 @@ def test_repeated_spans_match_brute_force(docs):
         assert bytes(found[i].kept) == kept
 
 
+def test_phrase_in_many_surroundings_is_settled_alike_in_one_group_or_many(spark):
+    # Made-up texts: an 80-byte phrase between digests; every tenth text shares 30 bytes more.
+    digest = lambda x: hashlib.sha256(str(x).encode()).hexdigest()
+    phrase = (PASSAGE * 2)[:80]
+    texts = [(i, (digest(i) + phrase + (digest("same")[:30] if i % 10 == 0 else "") + digest(-i - 1)).encode()) for i in range(400)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text binary")
+    places = lambda df: {(r.doc_id, r.start + i) for r in df.collect() for i in range(r["count"])}
+    seen, expected = set(), set()
+    for i, text in texts:
+        for at in range(len(text) - 99):
+            if text[at : at + 100] in seen:
+                expected.add((i, at))
+            seen.add(text[at : at + 100])
+    assert len(expected) >= 39 * 11
+    assert places(repeated_spans.repeated_strings(docs, hot_texts=50)) == expected
+    assert places(repeated_spans.repeated_strings(docs, shard_bytes=150)) == expected
+
+
 def test_simhash_groups_match_brute_force(docs):
     def fingerprint(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
