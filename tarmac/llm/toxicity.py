@@ -24,6 +24,8 @@ YOU = frozenset("you your yours yourself du dich dir dein deine sie ihr tu toi t
 DISGUISE = str.maketrans("013457@$!|", "oieastasil")
 EDGES = ".,;:!?\"'()[]{}<>*#%&|-_"
 DISGUISED = re.compile(r"[^\W\d_]*[013457@$!|*]+[^\W\d_][^\s]*")
+CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+BEYOND_ASCII = re.compile(r"[^\x00-\x7f]+")
 FEATURES = ("hits", "hit_density", "insults", "distinct_hits", "near_you", "capitals", "punctuation", "disguised")
 
 
@@ -36,6 +38,11 @@ def plain_words(text: str) -> list[str]:
     return [w.strip(EDGES) for w in text.lower().split()]
 
 
+def count_capitals(text: str) -> int:
+    plain = text.encode("ascii", "ignore")
+    return len(plain) - len(plain.translate(None, CAPITALS)) + sum(map(str.isupper, "".join(BEYOND_ASCII.findall(text))))
+
+
 def dense_features(text: str, lexicon: frozenset[str]) -> list[float]:
     """Lexicon densities, nearness to second-person words, capitals, punctuation and disguised insults."""
     words = plain_words(text)
@@ -47,7 +54,7 @@ def dense_features(text: str, lexicon: frozenset[str]) -> list[float]:
     for m in DISGUISED.finditer(text):
         word = m[0].lower().strip(EDGES)
         hidden += word not in harsh and word.translate(DISGUISE).replace("*", "") in INSULTS
-    capitals = sum(map(str.isupper, text[:: max(1, len(text) // 2000)])) * max(1, len(text) // 2000)
+    capitals = count_capitals(text)
     marks = text.count("!") + text.count("?")
     return [float(len(at)), len(at) / n, float(sum(words[i] in INSULTS for i in at)), float(len(harsh)), float(near), capitals / max(1, len(text)), marks / n, float(hidden)]
 

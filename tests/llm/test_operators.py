@@ -182,6 +182,11 @@ def test_revealing_words_are_marked_wherever_they_stand(spark):
     assert not any("zarquon" in r.text.lower() for r in private_data.redact(docs, spans).collect())
 
 
+def test_capitals_are_counted_in_the_whole_text():
+    text = "aBcÉ" * 2000
+    assert toxicity.dense_features(text, frozenset())[toxicity.FEATURES.index("capitals")] == 0.5
+
+
 def test_toxicity_on_held_out_labels(spark, mid_dir):
     found = toxicity.score_toxicity_job(spark, mid_dir).join(spark.read.parquet(f"{mid_dir}/labels.parquet"), "doc_id").where("held_out")
     assert found.where(F.col("predicted") == F.col("toxic")).count() >= 0.9 * found.count()
