@@ -93,13 +93,13 @@ def in_small_groups(df: DataFrame, keys: Sequence[str], n: int = 3) -> DataFrame
     return df.join(small, list(keys), "left_semi")
 
 
-def in_large_groups(df: DataFrame, keys: Sequence[str], n: int = 3) -> DataFrame:
-    """Rows of groups (non-NULL keys) with more than ``n`` rows."""
+def in_large_groups(df: DataFrame, keys: Sequence[str], n: int = 3, size: str | None = None) -> DataFrame:
+    """Rows of groups (non-NULL keys) with more than ``n`` rows, with the group's row count as column ``size`` if named."""
     valid = df
     for k in keys:
         valid = valid.filter(F.col(k).isNotNull())
-    large = group_sizes(valid, keys).filter(F.col("group_rows") > n).select(*keys)
-    return df.join(large, list(keys), "left_semi")
+    large = group_sizes(valid, keys, size or "group_rows").filter(F.col(size or "group_rows") > n)
+    return df.join(large, list(keys)) if size else df.join(large, list(keys), "left_semi")
 
 
 def group_mean_median(

@@ -43,12 +43,6 @@ def expanding_folds(
     )
 
 
-def fold_train_mask(fold: int, k: int, n: Column, position: str = "position") -> Column:
-    """Rows that train expanding fold ``fold``: positions before its test block."""
-    t = F.floor(n / F.lit(k + 1))
-    return F.col(position) < (n - F.lit(k - fold) * t)
-
-
 def shuffled_positions(df: DataFrame, key: Sequence[str], seed: int = 42, name: str = "_shuffle_pos") -> DataFrame:
     return number_rows(
         df.withColumn("_shuffle_key", seeded_order_key(seed, *key)),

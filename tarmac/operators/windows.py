@@ -6,8 +6,8 @@ averages, computed without putting a whole group in one task.
 instead range-partitions on ``(keys, order)``: a hot group is split across
 many tasks. Frames only look back a bounded number of rows ``H``, so a task
 needs at most the ``H`` rows that precede its first row. Those come from a
-small halo table: for every partition, the last ``H`` rows of its last group
-(at most ``H`` times the partition count, a size bound that does not grow with
+small halo table: for every partition, the last ``H`` rows and values of its last group
+(at most twice ``H`` times the partition count, a size bound that does not grow with
 the data), collected once and broadcast. Each task then prepends the halo of
 its first group and computes every feature with prefix sums in numpy.
 
@@ -44,12 +44,15 @@ class TrailingMean:
     """Mean of the ``n`` rows before the current one (the current row too when
     ``include_current``). With ``full`` the mean is NULL unless all ``n`` rows
     exist and are non-NULL; otherwise it is the mean of the non-NULL values
-    among up to ``n`` rows, NULL when there are none."""
+    among up to ``n`` rows, NULL when there are none. With ``skip_null`` only
+    rows with a value count towards ``n``, so a row without one can read the
+    mean of the latest ``n`` values and never pushes one out for later rows."""
 
     name: str
     n: int
     full: bool = False
     include_current: bool = False
+    skip_null: bool = False
 
 
 Feature = Lag | TrailingMean
@@ -82,6 +85,15 @@ def _group_starts(pdf: pd.DataFrame, keys: Sequence[str]) -> np.ndarray:
     return starts
 
 
+def _carried(frame: pd.DataFrame, keys: Sequence[str], value: str, rows: int) -> pd.DataFrame:
+    """What later rows of the last group can look back on: its last ``rows`` rows and last ``rows`` values."""
+    last_start = int(np.flatnonzero(_group_starts(frame, keys))[-1])
+    group = frame.iloc[last_start:]
+    kept = np.arange(len(group)) >= len(group) - rows
+    kept[np.flatnonzero(group[value].notna().to_numpy())[-rows:]] = True
+    return group[kept].reset_index(drop=True)
+
+
 def _compute(frame: pd.DataFrame, keys, value: str, features: Sequence[Feature]) -> pd.DataFrame:
     n = len(frame)
     starts = _group_starts(frame, keys)
@@ -94,6 +106,7 @@ def _compute(frame: pd.DataFrame, keys, value: str, features: Sequence[Feature])
     csum = np.concatenate([[0.0], np.cumsum(vals)])
     ccnt = np.concatenate([[0], np.cumsum(present.astype(np.int64))])
     idx = np.arange(n)
+    value_sum = np.concatenate([[0.0], np.cumsum(raw[present])])
     out = {}
     for f in features:
         if isinstance(f, Lag):
@@ -101,6 +114,11 @@ def _compute(frame: pd.DataFrame, keys, value: str, features: Sequence[Feature])
             src = np.where(ok, idx - f.k, 0)
             lagged = np.where(ok & present[src], raw[src], np.nan)
             out[f.name] = lagged
+        elif f.skip_null:
+            end = ccnt[idx + f.include_current]
+            count = np.minimum(end - ccnt[first_index], f.n)
+            with np.errstate(invalid="ignore", divide="ignore"):
+                out[f.name] = np.where(count > 0, (value_sum[end] - value_sum[end - count]) / count, np.nan)
         else:
             end = idx + 1 if f.include_current else idx  # exclusive
             avail = pos + 1 if f.include_current else pos
@@ -152,11 +170,9 @@ def sequential_features(
         pid = TaskContext.get().partitionId()
         tail = None
         for pdf in batches:
-            frame = pdf if tail is None else pd.concat([tail, pdf], ignore_index=True)
-            starts = _group_starts(frame, keys)
-            last_start = int(np.flatnonzero(starts)[-1])
-            tail = frame.iloc[max(last_start, len(frame) - halo_rows):].reset_index(drop=True)
-        if tail is not None and halo_rows > 0 and len(tail):
+            if len(pdf) and halo_rows > 0:
+                tail = _carried(pdf if tail is None else pd.concat([tail, pdf], ignore_index=True), keys, value, halo_rows)
+        if tail is not None:
             out = tail[carry_cols].copy()
             out.insert(0, "_pid", pid)
             yield out
@@ -187,7 +203,7 @@ def sequential_features(
             else:
                 mask &= h[k] == v
         rows = h[mask].sort_values(["_pid", *order], kind="stable")
-        return rows.iloc[max(len(rows) - halo_rows, 0):].drop(columns=["_pid"])
+        return (_carried(rows, keys, value, halo_rows) if len(rows) else rows).drop(columns=["_pid"])
 
     def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pid = TaskContext.get().partitionId()
@@ -208,12 +224,7 @@ def sequential_features(
                     out[name] = pd.array(
                         [None if np.isnan(v) else int(v) for v in out[name].to_numpy()], dtype="Int64"
                     )
-            if halo_rows > 0:
-                starts = _group_starts(frame, keys)
-                last_start = int(np.flatnonzero(starts)[-1])
-                carry = frame.iloc[max(last_start, len(frame) - halo_rows):].reset_index(drop=True)
-            else:
-                carry = frame.iloc[0:0]
+            carry = _carried(frame, keys, value, halo_rows) if halo_rows > 0 else frame.iloc[0:0]
             yield out
 
     return ranged.mapInPandas(compute, out_schema)

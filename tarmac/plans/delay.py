@@ -35,14 +35,11 @@ COLUMNS = ["flight_id", "calendar_date", *FEATURES, LABEL]
 TRAILING_ROWS = 30
 
 
-def delay_features(
-    flights: DataFrame,
-    airports: DataFrame,
-    aircrafts: DataFrame,
-    ticket_flights: DataFrame,
-    tickets: DataFrame,
-    trailing_rows: int = TRAILING_ROWS,
-) -> DataFrame:
+def flight_rows(flights: DataFrame, airports: DataFrame, aircrafts: DataFrame) -> DataFrame:
+    """Flights on a keyed route with a known aircraft: calendar, route and aircraft columns and the label.
+
+    ``departed`` tells flights that left from those that have not (yet), which carry label 0.
+    """
     routes = keyed_routes(flights, airports).filter(
         F.col("origin_airport_id").isNotNull() & F.col("destination_airport_id").isNotNull()
     )
@@ -53,15 +50,14 @@ def delay_features(
         F.col("distance_km").alias("great_circle_km"),
     )
     planes = aircrafts.groupBy("aircraft_code").agg(F.max("range").alias("aircraft_capacity"))
-    stats = booking_stats(flights, ticket_flights, tickets).withColumnRenamed(
-        "tickets_sold", "tickets_sold_so_far"
-    )
-    base = (
+    return (
         flights.join(route_keys, ["departure_airport", "arrival_airport"])
         .join(planes, "aircraft_code")
-        .join(stats, "flight_id", "left")
         .select(
             "flight_id",
+            "scheduled_departure",
+            "status",
+            F.col("actual_departure").isNotNull().alias("departed"),
             F.to_date("scheduled_departure").alias("calendar_date"),
             weekday_from_sunday(F.to_date("scheduled_departure")).alias("dow"),
             F.month("scheduled_departure").cast("int").alias("month"),
@@ -69,20 +65,64 @@ def delay_features(
             "route_id",
             "great_circle_km",
             F.col("aircraft_capacity").cast("int"),
-            F.col("tickets_sold_so_far").cast("bigint"),
-            "avg_lead_time_days",
             is_late("actual_departure", "scheduled_departure", 15).alias(LABEL),
         )
     )
-    with_rate = sequential_features(
-        base,
-        keys=["route_id", "hour"],
-        order=["calendar_date", "flight_id"],
-        value=LABEL,
-        features=[TrailingMean("avg_delay_by_route_hour", trailing_rows)],
+
+
+def with_booking_stats(rows: DataFrame, flights: DataFrame, ticket_flights: DataFrame, tickets: DataFrame) -> DataFrame:
+    stats = booking_stats(flights, ticket_flights, tickets)
+    return rows.join(stats, "flight_id", "left").withColumns(
+        {"tickets_sold_so_far": F.col("tickets_sold").cast("bigint")}
     )
-    filled = with_rate.fillna(0, subset=FEATURES)
-    return filled.select(*COLUMNS)
+
+
+def trailing_rates(rows: DataFrame, value: str, rates: list[TrailingMean]) -> DataFrame:
+    """Delay rates of earlier flights of the same route and departure hour."""
+    return sequential_features(rows, keys=["route_id", "hour"], order=["calendar_date", "flight_id"], value=value, features=rates)
+
+
+def delay_features(
+    flights: DataFrame,
+    airports: DataFrame,
+    aircrafts: DataFrame,
+    ticket_flights: DataFrame,
+    tickets: DataFrame,
+    trailing_rows: int = TRAILING_ROWS,
+) -> DataFrame:
+    rows = with_booking_stats(flight_rows(flights, airports, aircrafts), flights, ticket_flights, tickets)
+    inputs = [c for c in COLUMNS if c != "avg_delay_by_route_hour"]
+    with_rate = trailing_rates(rows.select(*inputs), LABEL, [TrailingMean("avg_delay_by_route_hour", trailing_rows)])
+    return with_rate.fillna(0, subset=FEATURES).select(*COLUMNS)
+
+
+def outlook_features(
+    flights: DataFrame, airports: DataFrame, aircrafts: DataFrame, ticket_flights: DataFrame, tickets: DataFrame
+) -> DataFrame:
+    """Features for flights that have left and for those still to be scored.
+
+    As in ``delay_features``, but the trailing rate takes the last 30 flights
+    that did leave: one that has not is no sign of punctuality.
+    """
+    rows = with_booking_stats(flight_rows(flights, airports, aircrafts), flights, ticket_flights, tickets)
+    rows = rows.withColumn("outcome", F.when(F.col("departed"), F.col(LABEL)))
+    rate = TrailingMean("avg_delay_by_route_hour", TRAILING_ROWS, skip_null=True)
+    found = trailing_rates(rows, "outcome", [rate]).fillna(0, subset=FEATURES)
+    return found.select("scheduled_departure", "status", "departed", *COLUMNS)
+
+
+def delay_trailing_rates(flights: DataFrame, airports: DataFrame, aircrafts: DataFrame) -> DataFrame:
+    """Share of late departures among up to 7 and up to 30 earlier flights of the route and hour; 0 without any."""
+    rows = flight_rows(flights, airports, aircrafts).select("flight_id", "calendar_date", "route_id", "hour", LABEL)
+    rates = [TrailingMean("delay_rate_7d", 7), TrailingMean("delay_rate_30d", TRAILING_ROWS)]
+    names = [r.name for r in rates]
+    return trailing_rates(rows, LABEL, rates).fillna(0, subset=names).select("flight_id", "route_id", "hour", *names)
+
+
+def route_hour_delay_rates(flights: DataFrame, airports: DataFrame, aircrafts: DataFrame) -> DataFrame:
+    """Flights and their share of late departures per route and scheduled departure hour."""
+    rows = flight_rows(flights, airports, aircrafts)
+    return rows.groupBy("route_id", "hour").agg(F.count(F.lit(1)).alias("flights"), F.avg(LABEL).alias("late_share"))
 
 
 def delay_time_holdout(features: DataFrame) -> DataFrame:
@@ -149,6 +189,16 @@ def delay_features_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return delay_features(s.flights, s.airports, s.aircrafts, s.ticket_flights, s.tickets)
 
 
+def delay_trailing_rates_job(spark, source_dir):
+    s = Sources(spark, source_dir)
+    return delay_trailing_rates(s.flights, s.airports, s.aircrafts)
+
+
+def route_hour_delay_rates_job(spark, source_dir):
+    s = Sources(spark, source_dir)
+    return route_hour_delay_rates(s.flights, s.airports, s.aircrafts)
+
+
 def delay_time_holdout_job(spark, source_dir):
     return delay_time_holdout(delay_features_job(spark, source_dir))
 
@@ -225,6 +275,18 @@ feat AS (
 
 DELAY_FEATURES_SQL = "WITH " + _KEYED + " SELECT * FROM feat"
 
+DELAY_TRAILING_RATES_SQL = "WITH " + _KEYED + """
+SELECT flight_id, route_id, hour,
+       coalesce(avg(is_dep_delay_15) OVER (PARTITION BY route_id, hour ORDER BY calendar_date, flight_id
+                ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING), 0) AS delay_rate_7d,
+       avg_delay_by_route_hour AS delay_rate_30d
+FROM feat
+"""
+
+ROUTE_HOUR_DELAY_RATES_SQL = "WITH " + _KEYED + """
+SELECT route_id, hour, count(*) AS flights, avg(is_dep_delay_15) AS late_share FROM feat GROUP BY route_id, hour
+"""
+
 _HOLDOUT = (
     "WITH "
     + _KEYED

@@ -1,5 +1,5 @@
-"""Flight and fare reports: disruption filter, column profile, global
-schedule numbering and fare percentiles."""
+"""Flight, fare and booking reports: disruption filter, column profile, global
+schedule numbering, fare percentiles and group bookings."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.dates import as_date_literal
 from tarmac.functions.flights import micros_between, minutes_late
+from tarmac.operators.groups import in_large_groups
 from tarmac.operators.numbering import number_rows
 from tarmac.operators.profile import column_profile
 from tarmac.plans.warehouse import dedup_segments
@@ -161,6 +162,16 @@ def airline_monthly_punctuality(flights: DataFrame, minutes: int = 15) -> DataFr
 # --- jobs ----------------------------------------------------------------------
 
 
+def group_booking_tickets(tickets: DataFrame, more_than: int = 3) -> DataFrame:
+    """All tickets of bookings with more than ``more_than`` tickets, with the size of the party."""
+    found = in_large_groups(tickets, ["book_ref"], more_than, "party_size")
+    return found.select("ticket_no", "book_ref", "passenger_name", "book_date", "party_size")
+
+
+def group_booking_tickets_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return group_booking_tickets(Sources(spark, source_dir).tickets)
+
+
 def flight_status_filter_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return flight_status_filter(Sources(spark, source_dir).flights)
 
@@ -244,3 +255,8 @@ SELECT fare_class, count(*) AS segments, min(amount) AS min_amount,
        quantile_cont(amount, 0.5) AS p50, quantile_cont(amount, 0.9) AS p90, max(amount) AS max_amount
 FROM c GROUP BY fare_class
 """
+
+GROUP_BOOKING_TICKETS_SQL = """
+SELECT ticket_no, book_ref, passenger_name, book_date, party_size
+FROM (SELECT *, count(*) OVER (PARTITION BY book_ref) AS party_size FROM tickets) WHERE party_size > 3
+"""

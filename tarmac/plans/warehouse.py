@@ -12,6 +12,8 @@ three per-flight tables (flights, segment totals, pass totals) join 1:1 on
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -290,7 +292,7 @@ def _ensure_table(spark: SparkSession, name: str, df: DataFrame, path: str) -> N
 
 
 def build_warehouse(
-    spark: SparkSession, source_dir: str, root: str, rebuild_dimensions: bool = True
+    spark: SparkSession, source_dir: str, root: str, rebuild_dimensions: bool = True, delivered_as: dict[str, str] | None = None
 ) -> DataFrame:
     """Land the seven source tables in ``ods``, rebuild the dimensions and the
     fact in ``datamart``, and return the row count of every written table.
@@ -299,13 +301,13 @@ def build_warehouse(
     rerun replaces rather than appends. With ``rebuild_dimensions=False`` a
     dimension that already holds rows is left alone (create-once); the fact is
     always rebuilt. Writes are one action per table and are not atomic across
-    tables.
+    tables. ``delivered_as`` names the source of tables that come under another name.
     """
     src = Sources(spark, source_dir)
     for ns in ("ods", "datamart"):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns} LOCATION '{root}/{ns}'")
     for name in ODS_TABLES:
-        df = src.table(name)
+        df = src.table((delivered_as or {}).get(name, name))
         target = f"ods.{name}"
         _ensure_table(spark, target, df, f"{root}/ods/{name}")
         df.write.insertInto(target, overwrite=True)
@@ -348,6 +350,73 @@ def build_warehouse(
     return result
 
 
+NEXT_DAY = {name: f"{name}_next_day" for name in ("flights", "airports", "aircrafts")}
+
+
+def rerun_warehouse(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+    """Rows of every mart after a first build, and after a second one over the next day's sources."""
+    first = [tuple(r) for r in build_warehouse(spark, source_dir, root).collect()]
+    before = spark.createDataFrame(first, "table_name string, first_count bigint")
+    after = build_warehouse(spark, source_dir, root, delivered_as=NEXT_DAY)
+    return before.join(after, "table_name").filter(F.col("table_name").startswith("datamart."))
+
+
+def orphans(name: str, child: DataFrame, keys: list[str], parent: DataFrame, parent_keys: list[str]) -> DataFrame:
+    """One row for a reference: rows of ``child``, those whose non-NULL keys no ``parent`` row has, and how many such keys.
+
+    The child is counted per key before it is joined, so frequent keys cost no more than rare ones.
+    """
+    known = parent.select(*(F.col(p).alias(k) for p, k in zip(parent_keys, keys))).distinct().withColumn("_known", F.lit(True))
+    counted = child.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).join(known, keys, "left")
+    orphan = F.col("_known").isNull()
+    for key in keys:
+        orphan &= F.col(key).isNotNull()
+    return counted.agg(
+        F.lit(name).alias("reference"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("row_count"),
+        F.coalesce(F.sum(F.when(orphan, F.col("_rows"))), F.lit(0)).alias("orphan_rows"),
+        F.count_if(orphan).alias("orphan_keys"),
+    )
+
+
+def check_references(tables: dict[str, DataFrame]) -> DataFrame:
+    """Missing parents for all seven references among the airline sources, given by table name."""
+    references = [
+        ("flights", ["departure_airport"], "airports", ["airport_code"]),
+        ("flights", ["arrival_airport"], "airports", ["airport_code"]),
+        ("flights", ["aircraft_code"], "aircrafts", ["aircraft_code"]),
+        ("seats", ["aircraft_code"], "aircrafts", ["aircraft_code"]),
+        ("ticket_flights", ["ticket_no"], "tickets", ["ticket_no"]),
+        ("ticket_flights", ["flight_id"], "flights", ["flight_id"]),
+        ("boarding_passes", ["ticket_no", "flight_id"], "ticket_flights", ["ticket_no", "flight_id"]),
+    ]
+    found = [orphans(f"{c}.{','.join(keys)}", tables[c], keys, tables[p], theirs) for c, keys, p, theirs in references]
+    return reduce(DataFrame.unionByName, found)
+
+
+def city_quarter_revenue(fact: DataFrame, airports: DataFrame) -> DataFrame:
+    """Flights, passengers, tickets and revenue per quarter and departure city, with the change from the quarter before.
+
+    Flights of unknown airports count under city NULL. Quarters follow each other
+    in the calendar: after a quarter without flights the change is NULL.
+    """
+    cities = airports.groupBy("airport_code").agg(F.min("city").alias("city"))
+    sums = {"passengers": "passenger_count", "tickets_sold": "tickets_sold", "revenue": "revenue"}
+    quarters = (
+        fact.join(cities, fact.departure_airport == cities.airport_code, "left")
+        .groupBy(F.year("date_id").alias("year"), F.quarter("date_id").alias("quarter"), "city")
+        .agg(F.count(F.lit(1)).alias("flights"), *(F.sum(c).alias(name) for name, c in sums.items()))
+    )
+    # A city has one row per quarter here, so its window is short.
+    number, by_city = F.col("year") * 4 + F.col("quarter"), Window.partitionBy("city").orderBy("year", "quarter")
+    change = F.when(F.lag(number).over(by_city) == number - 1, F.col("revenue") - F.lag("revenue").over(by_city))
+    money = "decimal(18,2)"
+    return quarters.select(
+        "year", "quarter", "city", "flights", "passengers", "tickets_sold",
+        F.col("revenue").cast(money).alias("revenue"), change.cast(money).alias("revenue_change"),
+    )
+
+
 # --- jobs over a source folder ----------------------------------------------
 
 
@@ -403,6 +472,20 @@ def warehouse_build_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_warehouse(spark, source_dir, job_dir(spark, "warehouse"))
 
 
+def warehouse_dims_rerun_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rerun_warehouse(spark, source_dir, job_dir(spark, "warehouse"))
+
+
+def warehouse_reference_check_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The references within the next day's sources, before they are loaded."""
+    s = Sources(spark, source_dir)
+    return check_references({name: s.table(NEXT_DAY.get(name, name)) for name in ODS_TABLES})
+
+
+def city_quarter_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return city_quarter_revenue(fact_flights_job(spark, source_dir), Sources(spark, source_dir).airports)
+
+
 # --- SQL twins (DuckDB) --------------------------------------------------------
 
 FACT_FLIGHTS_SQL = """
@@ -494,3 +577,38 @@ SELECT f.flight_id, count(*) AS tickets_sold,
 FROM flights f JOIN seg s ON f.flight_id = s.flight_id JOIN tickets t ON s.ticket_no = t.ticket_no
 GROUP BY f.flight_id
 """
+
+CITY_QUARTER_REVENUE_SQL = (
+    "WITH fact AS ("
+    + FACT_FLIGHTS_SQL
+    + """),
+c AS (SELECT DISTINCT airport_code, city FROM airports),
+q AS (SELECT CAST(year(date_id) AS INTEGER) AS year, CAST(quarter(date_id) AS INTEGER) AS quarter, c.city,
+             count(*) AS flights, sum(passenger_count) AS passengers, sum(tickets_sold) AS tickets_sold, sum(revenue) AS revenue
+      FROM fact LEFT JOIN c ON fact.departure_airport = c.airport_code GROUP BY ALL)
+SELECT q.*, q.revenue - b.revenue AS revenue_change
+FROM q LEFT JOIN q b ON q.city IS NOT DISTINCT FROM b.city AND q.year * 4 + q.quarter = b.year * 4 + b.quarter + 1
+"""
+)
+
+_REFERENCE_SQL = """
+SELECT '{child}.{keys}' AS reference, (SELECT count(*) FROM {source}) AS row_count,
+       count(*) AS orphan_rows, count(DISTINCT ({keys})) AS orphan_keys
+FROM {source} c WHERE NOT EXISTS (SELECT 1 FROM {parent} p WHERE {match})
+"""
+
+WAREHOUSE_REFERENCE_CHECK_SQL = " UNION ALL ".join(
+    _REFERENCE_SQL.format(
+        child=child, keys=keys, source=NEXT_DAY.get(child, child), parent=parent,
+        match=" AND ".join(f"p.{theirs or k} = c.{k}" for k in keys.split(",")),
+    )
+    for child, keys, parent, theirs in [
+        ("flights", "departure_airport", "airports_next_day", "airport_code"),
+        ("flights", "arrival_airport", "airports_next_day", "airport_code"),
+        ("flights", "aircraft_code", "aircrafts_next_day", ""),
+        ("seats", "aircraft_code", "aircrafts_next_day", ""),
+        ("ticket_flights", "ticket_no", "tickets", ""),
+        ("ticket_flights", "flight_id", "flights_next_day", ""),
+        ("boarding_passes", "ticket_no,flight_id", "ticket_flights", ""),
+    ]
+)

@@ -29,9 +29,3 @@ class Sources:
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.source_dir, name)
-
-
-def register_views(spark: SparkSession, source_dir: str, names: list[str]) -> None:
-    """Expose source tables to ``spark.sql`` under their own names."""
-    for name in names:
-        read_table(spark, source_dir, name).createOrReplaceTempView(name)

@@ -3,9 +3,9 @@
 A streaming aggregation keyed by order id keeps, per id, the greatest
 ``(updated_at, row)``: a late row older than the stored version cannot win,
 whole-row repeats change nothing, and nothing is dropped for lateness. Each
-micro-batch's changed ids are upserted into the target (the newest version
-per id of target and batch wins), which is idempotent when a batch is
-replayed. Rows with a NULL id are written to a quarantine folder per batch
+micro-batch's changed ids are upserted into the target, where the newest version
+per id of target and batch wins. A batch that is applied again, after a stop
+between its write and the checkpoint's commit, changes nothing. Rows with a NULL id are written to a quarantine folder per batch
 (overwritten on replay). The target keeps ``updated_at`` as its version.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarmac.operators.upsert import ensure_table
+from tarmac.operators.upsert import ensure_keyed_table, upsert
 from tarmac.plans.shop import EXTRACT_SCHEMA, ORDER_COLUMNS
 from tarmac.session import job_dir
 from tarmac.sources.tables import table_path
@@ -34,29 +34,14 @@ TARGET_SCHEMA = T.StructType(
 _VERSION = ["updated_at", "user_id", "created_at", "total_amount", "status"]
 
 
-def _newest(df: DataFrame) -> DataFrame:
-    return df.groupBy("order_id").agg(F.max(F.struct(*_VERSION)).alias("_v")).select(
-        "order_id", *[F.col(f"_v.{c}").alias(c) for c in _VERSION]
-    ).select(*[f.name for f in TARGET_SCHEMA.fields])
-
-
-def _apply_batch(spark: SparkSession, table: str, root: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(*[f.name for f in TARGET_SCHEMA.fields])
-        current = spark.table(table)
-        untouched = current.join(changed.select("order_id"), "order_id", "left_anti")
-        touched = _newest(current.join(changed.select("order_id"), "order_id", "left_semi").unionByName(changed))
-        version = f"{root}/orders/batch-{batch_id:08d}"
-        untouched.unionByName(touched).write.mode("overwrite").parquet(version)
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
-        spark.catalog.refreshTable(table)
-
-    return handle
+def apply_changes(batch: DataFrame, table: str, root: str) -> None:
+    """Merge changed orders into the target; versions older than the stored ones lose."""
+    upsert(batch.sparkSession, table, batch, ["order_id"], f"{root}/orders", newest_by=["updated_at"])
 
 
 def run_order_stream(spark: SparkSession, source: str, root: str, table: str) -> DataFrame:
     """Consume every change available at ``source`` and return the target."""
-    ensure_table(spark, table, TARGET_SCHEMA, f"{root}/orders/empty")
+    ensure_keyed_table(spark, table, TARGET_SCHEMA, f"{root}/orders/empty")
     changes = parquet_stream(spark, source, EXTRACT_SCHEMA)
 
     def quarantine(batch: DataFrame, batch_id: int) -> None:
@@ -71,7 +56,7 @@ def run_order_stream(spark: SparkSession, source: str, root: str, table: str) ->
     run_until_caught_up(
         changes.filter(F.col("id").isNull()), f"{root}/quarantine_checkpoint", quarantine, "append"
     )
-    run_until_caught_up(newest, f"{root}/checkpoint", _apply_batch(spark, table, root))
+    run_until_caught_up(newest, f"{root}/checkpoint", lambda batch, _: apply_changes(batch, table, root))
     return spark.table(table).select(*ORDER_COLUMNS)
 
 

@@ -14,6 +14,7 @@ TABLES = [
     "airports", "aircrafts", "seats", "flights", "tickets", "ticket_flights", "boarding_passes",
     "shop_orders", "passengers", "flowers", "employees", "images", "orders", "customer", "part",
     "lineitem", "embeddings", "nation", "region", "supplier",
+    "flights_next_day", "airports_next_day", "aircrafts_next_day",
 ]
 
 

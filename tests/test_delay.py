@@ -10,6 +10,8 @@ from tests.oracle import assert_matches
 
 CASES = [
     (delay.delay_features_job, delay.DELAY_FEATURES_SQL),
+    (delay.delay_trailing_rates_job, delay.DELAY_TRAILING_RATES_SQL),
+    (delay.route_hour_delay_rates_job, delay.ROUTE_HOUR_DELAY_RATES_SQL),
     (delay.delay_time_holdout_job, delay.DELAY_TIME_HOLDOUT_SQL),
     (delay.delay_expanding_folds_job, delay.DELAY_EXPANDING_FOLDS_SQL),
     (delay.delay_class_weights_job, delay.DELAY_CLASS_WEIGHTS_SQL),
@@ -25,7 +27,7 @@ def test_matches_sql(spark, mid_dir, job, sql):
     assert_matches(job(spark, mid_dir), sql, mid_dir)
 
 
-@pytest.mark.parametrize("job,sql", CASES[:3], ids=IDS[:3])
+@pytest.mark.parametrize("job,sql", CASES[:5], ids=IDS[:5])
 def test_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_matches(job(spark, odd_dir), sql, odd_dir)
 
@@ -89,3 +91,18 @@ def test_explain_sample_is_exact_and_stable(spark, mid_dir):
     n = feats.count()
     assert s1.count() == min(2000, n)
     assert s1.select("flight_id").exceptAll(s2.select("flight_id")).count() == 0
+
+
+def test_rows_without_a_value_read_a_trailing_mean_but_take_no_place_in_it(spark):
+    # Most rows have no value, so the last values lie many rows and partitions back.
+    rows = [(0 if i % 4 else 1, i, float(i % 5) if i % 9 == 0 else None) for i in range(700)]
+    df = spark.createDataFrame(rows, "g int, t int, v double")
+    found = sequential_features(df, ["g"], ["t"], "v", [TrailingMean("m", 3, skip_null=True), Lag("l", 2)], partitions=11)
+    seen, before = {0: [], 1: []}, {0: [], 1: []}
+    for row in sorted(found.collect(), key=lambda r: r.t):
+        last, group = seen[row.g][-3:], before[row.g]
+        assert row.m == (pytest.approx(sum(last) / len(last)) if last else None), row
+        assert row.l == (group[-2] if len(group) > 1 else None)
+        group.append(row.v)
+        if row.v is not None:
+            seen[row.g].append(row.v)

@@ -12,6 +12,7 @@ CASES = [
     (fl.flight_sequence_numbers_job, fl.FLIGHT_SEQUENCE_NUMBERS_SQL),
     (fl.fare_percentiles_job, fl.FARE_PERCENTILES_SQL),
     (fl.flight_load_factor_job, fl.FLIGHT_LOAD_FACTOR_SQL),
+    (fl.group_booking_tickets_job, fl.GROUP_BOOKING_TICKETS_SQL),
     (fl.airline_monthly_punctuality_job, fl.AIRLINE_MONTHLY_PUNCTUALITY_SQL),
 ]
 IDS = [job.__name__ for job, _ in CASES]

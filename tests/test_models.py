@@ -1,22 +1,75 @@
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from tarmac.ml.boosting import BoostedFit, stopping_round
-from tarmac.ml.models import assemble
-from tarmac.ml.trees import load_ensemble, score_margins, split_statistics
-from tarmac.plans import classifier_heads, delay, delay_models, demand_models, passenger_models
+from tarmac.ml.boosting import Fit, fit_together
+from tarmac.ml.models import assemble, decision_tree
+from tarmac.ml.trees import load_ensemble, read_ensemble, save_ensemble, score_many, score_margins, split_statistics
+from tarmac.plans import classifier_heads, delay, delay_models, demand, demand_forecast, demand_models, passenger_models
 from tarmac.session import job_dir
 
 
-def test_stopping_rule():
-    losses = [5, 4, 3, 3.5, 3.2, 3.1, 3.4]
-    assert stopping_round(losses, 3) == (3, True)
-    assert stopping_round([3, 2, 1], 3) == (3, False)
+def made_up(spark, n=900):
+    rows = [(i, i % 17 / 17, i % 23 / 23, i % 5) for i in range(n)]
+    df = spark.createDataFrame(rows, "i int, a double, b double, c int")
+    df = df.withColumn("y", 3 * (F.col("a") > 0.4).cast("double") + F.col("b") * F.col("c")).withColumn("late", (F.col("y") > 2).cast("int"))
+    return df.withColumns({"train": F.col("i") % 3 == 0, "valid": F.col("i") % 3 == 1, "test": F.col("i") % 3 == 2})
+
+
+def test_fits_that_share_jobs_learn_and_stop(spark):
+    df = made_up(spark)
+    fits = {"all": Fit("train", ["a", "b", "c"], "valid"), "one": Fit("train", ["a"], "valid"), "short": Fit("train", ["b", "a"], rounds=7, row_share=0.8, feature_share=0.5)}
+    models = fit_together(df, "y", fits, classification=False)
+    assert len(models["short"].trees) == 1 + 7 and len(models["one"].trees) < 201
+    scored = score_many(df.filter("test"), {name: (m, fits[name].features) for name, m in models.items()})
+    errors = scored.agg(F.variance("y"), *(F.avg((F.col(m) - F.col("y")) ** 2) for m in fits)).first()
+    assert errors[1] < 0.02 * errors[0] < errors[2] < errors[0]
+    model = fit_together(df, "late", {"p": Fit("train", ["a", "b", "c"], "valid")}, classification=True)
+    right = score_many(df.filter("test"), {"p": (model["p"], ["a", "b", "c"])}).agg(F.avg(((F.col("p") > 0) == (F.col("late") == 1)).cast("int"))).first()[0]
+    assert right > 0.97
+
+
+def test_blocks_over_the_cluster_grow_the_same_trees_as_one_block(spark):
+    df, fits = made_up(spark), {"x": Fit("train", ["a", "b", "c"], "valid", rounds=30), "y": Fit("valid", ["c", "a"], rounds=4)}
+    for label, classification in (("y", False), ("late", True)):
+        one = fit_together(df, label, fits, classification, depth=4)
+        many = fit_together(df, label, fits, classification, depth=4, block_rows=200)
+        for name in fits:
+            assert len(one[name].trees) == len(many[name].trees)
+            for left, right in zip(one[name].trees, many[name].trees):
+                assert (left.feature == right.feature).all() and np.allclose(left.value, right.value)
+
+
+def test_ensembles_survive_saving_and_empty_tables_give_constant_models(spark, tmp_path):
+    df = made_up(spark)
+    model = fit_together(df, "y", {"m": Fit("train", ["a", "b"], rounds=3)}, classification=False)["m"]
+    save_ensemble(spark, model, str(tmp_path / "m"))
+    x = np.random.default_rng(1).random((50, 2))
+    assert (read_ensemble(spark, str(tmp_path / "m"), 2).margin(x) == model.margin(x)).all()
+    nothing = fit_together(df.limit(0), "y", {"m": Fit("train", ["a", "b"], "valid")}, classification=False)["m"]
+    assert (nothing.margin(x) == 0).all()
+
+
+def test_cut_trees_predict_as_if_growth_had_stopped(spark, tmp_path):
+    df = made_up(spark)
+    rows = assemble(df, ["a", "b", "c"], "late")
+    x = np.array(df.select("a", "b", "c").collect(), float)
+    model = decision_tree().setMinInstancesPerNode(1)
+    model.fit(rows).write().save(str(tmp_path / "deep"))
+    deep = load_ensemble(spark, str(tmp_path / "deep"), None, 3, probability=True).trees[0]
+    for depth in (0, 1, 3):
+        model.setMaxDepth(depth).fit(rows).write().save(str(tmp_path / f"d{depth}"))
+        shallow = load_ensemble(spark, str(tmp_path / f"d{depth}"), None, 3, probability=True).trees[0]
+        assert np.allclose(deep.cut(depth, 2).predict(x), shallow.predict(x))
+    stopped = deep.cut(None, 100)
+    inner = stopped.feature >= 0
+    assert (stopped.cover[inner] >= 100).all() and inner.sum() < (deep.feature >= 0).sum()
 
 
 def test_node_table_scoring_matches_spark(spark, small_dir, tmp_path):
@@ -50,23 +103,87 @@ def test_delay_explain_is_additive_and_importance_matches_trees(spark, small_dir
     sample = delay.delay_explain_sample(delay_models.split_frames(feats).filter(~F.col("is_train")))
     assert table.count() == sample.count()
 
-    imp_root = job_dir(spark, "test_delay_importance", fresh=True)
-    imp = delay_models.delay_feature_importance(spark, feats, imp_root).collect()
-    sel = spark.read.json(f"{imp_root}/models/boosted_holdout_selection").first()
-    model = GBTClassificationModel.load(sel.model)
-    ens = load_ensemble(spark, sel.model, model.treeWeights, len(delay.FEATURES))
-    stats = split_statistics(ens, delay.FEATURES, sel.rounds).set_index("feature")
-    for r in imp:
-        assert r.split_count == stats.loc[r.feature, "split_count"]
-    shares = sum(r.gain_share for r in imp)
-    assert shares == pytest.approx(1.0) or shares == 0.0
+    rows, _ = delay_models.prepared(feats)
+    kept = read_ensemble(spark, delay_models.model_path(rows), len(delay.FEATURES))
+    imp = delay_models.delay_feature_importance(feats).collect()
+    stats = split_statistics(kept, delay.FEATURES).set_index("feature")
+    assert {r.feature: r.split_count for r in imp} == stats.split_count.to_dict()
+    assert sum(r.gain_share for r in imp) == pytest.approx(1.0)
 
 
-def test_delay_backtest_shape_and_floor(spark, mid_dir):
-    out = delay_models.delay_backtest_job(spark, mid_dir).collect()
+def test_delay_backtest_beats_chance(spark, large_dir):
+    out = delay_models.delay_backtest_job(spark, large_dir).collect()
     assert len(out) == 2 * 7 * 3
     value = {(r.model, r.split, r.metric): r.value for r in out}
-    assert value[("boosted", "fold_mean", "roc_auc")] >= 0.55
+    assert value["boosted", "fold_mean", "roc_auc"] >= 0.55
+
+
+def test_upcoming_flights_are_scored_once_and_unflown_ones_leave_no_trace(spark, large_dir):
+    root = job_dir(spark, "test_upcoming", fresh=True)
+    flights = spark.read.parquet(f"{large_dir}/flights.parquet")
+    read = lambda name: spark.read.parquet(f"{large_dir}/{name}.parquet")
+    outlook = delay.outlook_features(flights, *(read(t) for t in ("airports", "aircrafts", "ticket_flights", "tickets")))
+    found = delay_models.upcoming_flight_delays(spark, outlook, root)
+    waiting = outlook.filter("NOT departed AND status <> 'Cancelled'")
+    assert found.count() == waiting.count() == found.select("flight_id").distinct().count() > 0
+    assert found.filter("probability NOT BETWEEN 0 AND 1 OR (probability > 0.5) <> (is_dep_delay_15 = 1)").count() == 0
+    report = spark.read.json(f"{root}/latest_fifth_report").first()
+    assert report.roc_auc >= 0.55
+    assert len(read_ensemble(spark, f"{root}/model", len(delay.FEATURES)).trees) > 1
+
+
+def test_unflown_flight_between_flown_ones_is_no_sign_of_punctuality(spark):
+    at = lambda d: dt.datetime(2017, 5, d, 9)
+    late = lambda d: dt.datetime(2017, 5, d, 10)
+    rows = [(1, at(1), late(1)), (2, at(2), None), (3, at(3), at(3)), (4, at(4), None)]
+    flights = spark.createDataFrame(
+        [(i, s, a, "Scheduled", "AAA", "BBB", "X") for i, s, a in rows],
+        "flight_id bigint, scheduled_departure timestamp_ntz, actual_departure timestamp_ntz, status string, "
+        "departure_airport string, arrival_airport string, aircraft_code string",
+    )
+    airports = spark.createDataFrame([("AAA", 1.0, 1.0), ("BBB", 2.0, 2.0)], "airport_code string, latitude double, longitude double")
+    planes = spark.createDataFrame([("X", 100)], "aircraft_code string, range int")
+    segments = spark.createDataFrame([], "flight_id bigint, ticket_no string")
+    tickets = spark.createDataFrame([], "ticket_no string, book_date timestamp_ntz")
+    found = delay.outlook_features(flights, airports, planes, segments, tickets)
+    assert {r.flight_id: r.avg_delay_by_route_hour for r in found.collect()} == {1: 0.0, 2: 1.0, 3: 1.0, 4: 0.5}
+
+
+def test_demand_backtest_has_every_fit_and_beats_the_mean(spark, mid_dir):
+    out = {tuple(r[:4]): r.value for r in demand_models.demand_backtest_job(spark, mid_dir).collect()}
+    assert len(out) == 3 * 2 * 6 * 2 and all(v is not None and v > 0 for v in out.values())
+    rows, names = demand_models.prepared(demand.demand_features_job(spark, mid_dir))
+    train = F.col(f"fit_{names['expanding', 'fold_0']}") | F.col(f"valid_{names['expanding', 'fold_0']}")
+    mean = rows.filter(train).agg(F.avg(demand.TARGET)).first()[0]
+    plain = rows.filter(f"test_{names['expanding', 'fold_0']}").agg(F.sqrt(F.avg((F.col(demand.TARGET) - mean) ** 2))).first()[0]
+    assert out["f15", "expanding", "fold_0", "rmse"] < plain
+
+
+def test_demand_forecast_covers_the_new_schedule_and_beats_the_mean(spark, large_dir):
+    out = demand_forecast.demand_forecast_job(spark, large_dir)
+    rows = out.collect()
+    read = lambda name: spark.read.parquet(f"{large_dir}/{name}.parquet").withColumn("day", F.to_date("scheduled_departure"))
+    last = read("flights").agg(F.max("day")).first()[0]
+    new = read("flights_next_day").filter((F.col("day") > F.lit(last)) & (F.col("departure_airport") != F.col("arrival_airport")))
+    expected = new.groupBy("departure_airport", "arrival_airport", "day").count().collect()
+    assert {tuple(r[:4]) for r in rows} == {tuple(r) for r in expected} and len(rows) == len(expected)
+    assert all(r.tickets_forecast >= 0 for r in rows)
+
+
+def test_forecast_reports_its_error_on_the_last_days(spark):
+    # Made-up routes: one sells 40 a day, one 2, and the last has no past.
+    day = dt.date(2017, 1, 1)
+    sold = [("A", "B", day + dt.timedelta(i), 1, 500.0, 9, 40 + i % 3) for i in range(200)] + [("B", "C", day + dt.timedelta(i), 1, 90.0, 9, 2) for i in range(200)]
+    names = "origin_airport string, destination_airport string, flight_date date, flights bigint, distance_km double, aircraft_capacity int"
+    past = spark.createDataFrame(sold, f"{names}, tickets_sold bigint")
+    coming = spark.createDataFrame([(a, b, day + dt.timedelta(205), 1, km, 9) for a, b, km in (("A", "B", 500.0), ("B", "C", 90.0), ("C", "D", 90.0))], names)
+    history = past.withColumn("level", F.log1p("tickets_sold"))
+    root = job_dir(spark, "test_forecast", fresh=True)
+    found = demand_forecast.forecast_demand(spark, demand_forecast.with_history(past, history), demand_forecast.with_history(coming, history), root)
+    expected = {r.origin_airport: r.tickets_forecast for r in found.collect()}
+    assert expected["A"] == pytest.approx(41, abs=2) and expected["B"] == pytest.approx(2, abs=0.3) and expected["C"] >= 0
+    report = spark.read.json(f"{root}/last_days_report").first()
+    assert report.days == 28 and report.model_error < 2 < report.mean_error
 
 
 def test_demand_importance_small(spark, small_dir):
@@ -100,14 +217,13 @@ def test_mlp_head_history(spark, small_dir):
     assert all(0 <= r.val_accuracy <= 1 and r.train_loss > 0 for r in hist)
 
 
-def test_final_demand_model_is_fitted_on_all_rows(spark, monkeypatch):
-    fits = []
-
-    def fit(rows, valid_rows, n_features, path, max_rounds, **settings):
-        fits.append((rows.count(), valid_rows and valid_rows.count(), max_rounds))
-        return BoostedFit(None, 7, None, path)
-
-    monkeypatch.setattr(demand_models, "fit_boosted", fit)
-    rows = spark.range(100).selectExpr("id AS position", "double(id) AS x", f"double(id) AS {demand_models.TARGET}")
-    demand_models.fit_final(rows, ["x"], "f7", "unused")
-    assert fits == [(90, 10, 200), (100, None, 7)]
+def test_grid_search_ranks_every_setting_and_keeps_the_best(spark, mid_dir):
+    root = job_dir(spark, "test_grid", fresh=True)
+    passengers = spark.read.parquet(f"{mid_dir}/passengers.parquet")
+    out = passenger_models.passenger_grid_search(spark, passengers, root).orderBy("rank").collect()
+    assert len({(r.n_trees, r.max_depth, r.min_split) for r in out}) == 36 and [r.rank for r in out] == list(range(1, 37))
+    scores = [r.mean_accuracy for r in out]
+    assert scores == sorted(scores, reverse=True) and 0.5 < scores[-1] <= scores[0] <= 1
+    best = read_ensemble(spark, f"{root}/best_model", 7)
+    assert len(best.trees) == out[0].n_trees
+    assert out[0].max_depth is None or max(t.depth for t in best.trees) <= out[0].max_depth

@@ -1,10 +1,12 @@
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
 import pytest
 
+from tarmac.operators.upsert import ensure_keyed_table
 from tarmac.streaming import boarding, order_changes
 from tests.oracle import assert_matches
 
@@ -55,3 +57,18 @@ def test_restart_from_checkpoint_gives_same_result(spark, mid_dir, tmp_path, whi
     assert first < final.count()
     sql = boarding.BOARDING_PASS_STREAM_SQL if which == "boarding" else order_changes.ORDER_SYNC_STREAM_SQL
     assert_matches(final, sql, mid_dir)
+
+
+def test_applying_a_batch_twice_or_late_changes_nothing(spark, tmp_path):
+    day = lambda n: dt.datetime(2020, 1, n)
+    ensure_keyed_table(spark, "replay_case", order_changes.TARGET_SCHEMA, str(tmp_path / "empty"), buckets=4)
+    batch = lambda *rows: spark.createDataFrame([(i, 1, day(1), None, s, day(n)) for i, s, n in rows], order_changes.TARGET_SCHEMA)
+    read = lambda: sorted((r.order_id, r.status) for r in spark.table("replay_case").collect())
+    first, second = batch((1, "new", 1), (2, "new", 1)), batch((1, "paid", 3), (3, "new", 2))
+    for changes in (first, second):
+        order_changes.apply_changes(changes, "replay_case", str(tmp_path))
+    expected = [(1, "paid"), (2, "new"), (3, "new")]
+    assert read() == expected
+    for changes in (second, first, batch((1, "shipped", 2))):
+        order_changes.apply_changes(changes, "replay_case", str(tmp_path))
+        assert read() == expected

@@ -21,6 +21,8 @@ CASES = [
     ("dim_route", wh.dim_route_job, wh.DIM_ROUTE_SQL),
     ("keyed_routes", wh.keyed_routes_job, wh.KEYED_ROUTES_SQL),
     ("booking_stats", wh.booking_stats_job, wh.BOOKING_STATS_SQL),
+    ("city_quarter_revenue", wh.city_quarter_revenue_job, wh.CITY_QUARTER_REVENUE_SQL),
+    ("warehouse_reference_check", wh.warehouse_reference_check_job, wh.WAREHOUSE_REFERENCE_CHECK_SQL),
 ]
 
 
@@ -122,3 +124,23 @@ def test_create_once_keeps_existing_dimensions(spark, small_dir, mid_dir, tmp_pa
     small_routes = wh.dim_route_job(spark, small_dir).count()
     assert second["datamart.dim_route"] == small_routes
     assert flights_small != flights_mid
+
+
+def test_second_build_replaces_every_mart(spark, small_dir):
+    found = {r.table_name: r for r in wh.warehouse_dims_rerun_job(spark, small_dir).collect()}
+    assert len(found) == 7
+    read = lambda name: spark.read.parquet(f"{small_dir}/{name}.parquet")
+    for column, day in (("first_count", ""), ("row_count", "_next_day")):
+        flights, airports = read(f"flights{day}"), read(f"airports{day}")
+        fact = wh.fact_flights(flights, read("ticket_flights"), read("boarding_passes"))
+        expected = {"fact_flights": fact, "dim_airport": wh.dim_airport(airports), "dim_date": wh.dim_date(flights), "dim_route": wh.dim_route(flights)}
+        assert {name: found[f"datamart.{name}"][column] for name in expected} == {name: df.count() for name, df in expected.items()}
+        assert spark.table("datamart.fact_flights").count() == found["datamart.fact_flights"].row_count
+
+
+def test_missing_parents_are_counted_by_row_and_key(spark):
+    child = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), ("b", None), (None, 3)], "k string, n int")
+    parent = spark.createDataFrame([("a", 1), ("a", 1), ("B", 2)], "p string, m int")
+    assert tuple(wh.orphans("one", child, ["k"], parent, ["p"]).first()) == ("one", 5, 2, 1)
+    assert tuple(wh.orphans("pair", child, ["k", "n"], parent, ["p", "m"]).first()) == ("pair", 5, 1, 1)
+    assert tuple(wh.orphans("none", child.limit(0), ["k"], parent, ["p"]).first()) == ("none", 0, 0, 0)
