@@ -18,7 +18,7 @@ KINDS = ("email", "ip", "card", "phone")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 DIGIT = re.compile(r"[0-9]")
-DOTTED = re.compile(r"[0-9]++(?:\.[0-9]++){3}")
+DOTTED = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 GROUPED = re.compile(r"[0-9](?:[ -]?[0-9])+")
 DIALLED = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 WORD = re.compile(r"[^\W\d_]{3,}")
@@ -152,15 +152,16 @@ def find_private_data(docs: DataFrame, reach: int = 5, min_contexts: int = 3, di
     together = close.unionByName(far).where(F.col("places") >= min_contexts).groupBy("term").agg(F.max("n_both").alias("n_both"))
     together = small_side(together)
     words = docs.select("doc_id", F.explode(held).alias("term"))
-    spread = words.join(together, "term").groupBy("term").agg(F.count(F.lit(1)).alias("n_term"), F.first("n_both").alias("n_both"))
+    spread = words.groupBy("term").agg(F.count(F.lit(1)).alias("n_term")).join(together, "term")
     telling = small_side(spread.where(F.col("n_both") / F.col("n_term") >= disclosure).select("term"))
     terms = words.join(telling, "term").groupBy("doc_id").agg(F.collect_set("term").alias("terms"))
     added = docs.select("doc_id", "text").join(small_side(terms), "doc_id").mapInArrow(mark, f"doc_id {kind}, added array<struct<a:bigint,kind:string,b:bigint>>")
     added = added.where(F.size("added") > 0).groupBy("doc_id").agg(F.first("added").alias("added"))
     pieces = F.transform(F.filter(F.split("base", ","), lambda s: s != ""), lambda s: F.struct(
         F.split(s, ":")[1].cast("bigint").alias("a"), F.split(s, ":")[0].alias("kind"), F.split(s, ":")[2].cast("bigint").alias("b")))
-    every = F.array_sort(F.concat(pieces, F.col("added")))
-    joined = F.array_join(F.transform(every, lambda s: F.concat_ws(":", s.kind, s.a, s.b)), ",")
+    listed = F.array(*map(F.lit, (*KINDS, "term")))
+    placed = F.transform(F.concat(pieces, F.col("added")), lambda s: F.struct(s.a, F.array_position(listed, s.kind), s.b, s.kind.alias("kind")))
+    joined = F.array_join(F.transform(F.array_sort(placed), lambda s: F.concat_ws(":", s.kind, s.a, s.b)), ",")
     return found.join(added, "doc_id", "left").select(
         "doc_id", *[f"n_{k}" for k in KINDS], F.sha2("base", 256).alias("base_sha256"),
         F.when(F.col("added").isNull(), F.col("base")).otherwise(joined).alias("spans"),

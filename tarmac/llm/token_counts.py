@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 import ahocorasick
@@ -14,6 +15,7 @@ from tarmac.sources.tables import read_table
 
 #: What a space becomes; every word starts with one.
 SPACE = "▁"
+IMPOSSIBLE = -1000.0
 
 
 class PieceCounter(dict):
@@ -65,11 +67,24 @@ class PieceCounter(dict):
 
 
 def read_pieces(model_file: str) -> list[tuple[str, float]]:
-    """Pieces and scores of a SentencePiece model file."""
+    """Pieces of a SentencePiece model file with their log-probabilities.
+
+    A unigram model holds them. The scores of a byte-pair model are ranks, most
+    frequent merge first: by Zipf's law its n-th piece has a share near 1 / n.
+    The names of byte pieces are no text, so as text they are all but impossible.
+    """
     import sentencepiece
+    from sentencepiece import sentencepiece_model_pb2 as formats
 
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
-    return [(model.id_to_piece(i), model.get_score(i)) for i in range(model.get_piece_size())]
+    pieces = [(model.id_to_piece(i), model.get_score(i)) for i in range(model.get_piece_size()) if not model.is_control(i)]
+    with open(model_file, "rb") as file:
+        kind = formats.ModelProto.FromString(file.read()).trainer_spec.model_type
+    if kind != formats.TrainerSpec.BPE:
+        return pieces
+    total = math.log(sum(1 / n for n in range(1, len(pieces) + 1)))
+    shares = [(piece, -math.log(1 - score) - total) for piece, score in pieces]
+    return [(piece, IMPOSSIBLE if model.is_byte(i) or model.is_unknown(i) else share) for piece, share in shares for i in [model.piece_to_id(piece)]]
 
 
 def count_tokens(docs: DataFrame, pieces: list[tuple[str, float]]) -> DataFrame:

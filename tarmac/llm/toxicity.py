@@ -23,7 +23,8 @@ YOU = frozenset("you your yours yourself du dich dir dein deine sie ihr tu toi t
 #: Digits and signs that stand for letters in disguised words.
 DISGUISE = str.maketrans("013457@$!|", "oieastasil")
 EDGES = ".,;:!?\"'()[]{}<>*#%&|-_"
-DISGUISED = re.compile(r"[^\W\d_]*[013457@$!|*]+[^\W\d_][^\s]*")
+#: Starts only where a run of letters or signs starts, so that long runs are read once.
+DISGUISED = re.compile(r"(?<![^\W\d_])(?<![013457@$!|*])[^\W\d_]*+[013457@$!|*]++[^\W\d_][^\s]*")
 CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 BEYOND_ASCII = re.compile(r"[^\x00-\x7f]+")
 FEATURES = ("hits", "hit_density", "insults", "distinct_hits", "near_you", "capitals", "punctuation", "disguised")
@@ -108,6 +109,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20000
     the labels hold one class only, its share is every score, and 0 without labels.
     Repeated rows are scored alike; an empty table gives an empty result.
     """
+    ship_library(docs.sparkSession)
     fold = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3))
     docs = docs.select("doc_id", "text")
     usable = labels.where(F.col("toxic").isNotNull() & (fold != 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))

@@ -5,8 +5,12 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import subprocess
+import sys
+import time
 
 import pytest
+import sentencepiece
 import xxhash
 from pyspark.sql import functions as F
 
@@ -129,7 +133,7 @@ def test_variety_is_judged_on_the_whole_text(spark):
 
 def test_lines_keep_their_first_occurrence(docs):
     found = by_id(fuzzy_lines.drop_repeated_lines(docs))
-    assert (found[2].text, found[3].text, found[8].text, found[0].text) == (PASSAGE, "", "one\ntwo\none", None)
+    assert (found[2].text, found[3].text, found[8].text, found[0].text) == (PASSAGE, "", "one\ntwo", None)
 
 
 def test_lines_with_one_changed_word_are_mostly_found(spark):
@@ -197,3 +201,59 @@ def test_empty_tables_give_empty_results(docs):
     for operator in (repeated_spans.remove_repeated_spans, simhash.near_duplicates, mixing.mix, quality.judge_quality,
                      fuzzy_lines.drop_repeated_lines, private_data.find_private_data):
         assert operator(none).count() == 0
+
+
+def test_short_lines_lose_exact_copies_only(spark):
+    # Made-up boilerplate; line breaks and rules without a word stay.
+    texts = ["Share this\n\n---\nOne two three", "share this!\n\n---\none two four", "All rights\nShare this\nall rights"]
+    found = by_id(fuzzy_lines.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")))
+    assert [found[i].text for i in range(3)] == [texts[0], "\n---\none two four", "All rights"]
+
+
+def test_a_text_of_many_repeated_lines_takes_seconds(spark):
+    text = "\n".join(["the same made up line again", "short"] * 50_000)
+    start = time.monotonic()
+    found = fuzzy_lines.drop_repeated_lines(spark.createDataFrame([(1, text)], "doc_id bigint, text string")).first()
+    assert found.text == "the same made up line again\nshort" and found.n_removed == 99_998
+    assert time.monotonic() - start < 30
+
+
+def test_token_counts_stay_near_the_models_own(spark, mid_dir):
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model, counter = sentencepiece.SentencePieceProcessor(model_file=model_file), token_counts.PieceCounter(token_counts.read_pieces(model_file))
+    texts = [r.text or "" for r in spark.read.parquet(f"{mid_dir}/documents.parquet").select("text").collect()]
+    texts += ["hello world the quick internationalisation", "the name <0x41> is plain text"]
+    counts = [(counter.count(t), len(model.encode(t))) for t in texts]
+    assert abs(sum(a for a, _ in counts) / sum(b for _, b in counts) - 1) < 0.03
+    assert all(abs(a - b) <= max(2, 0.25 * b) for a, b in counts)
+
+
+@pytest.mark.parametrize("text", ["a" * 10**6, "!" * 10**6, "1" * 10**6, "1." * 300_000, "+1" * 300_000, "a@" * 300_000])
+def test_long_runs_without_spaces_are_read_in_seconds(text):
+    start = time.monotonic()
+    toxicity.dense_features(text, frozenset())
+    private_data.find_personal_data(text)
+    assert time.monotonic() - start < 10
+
+
+def test_spans_that_start_together_are_listed_by_kind(spark):
+    # Made-up letters: a card number opens an address, and a name gives the sender away.
+    filler = lambda i: " ".join(f"{a}{b}{'abcde'[i]}" for a in "klmno" for b in "pqrst")
+    rows = [(i, f"4111111111111111@post.example {filler(i)} zarquon") for i in range(5)]
+    for row in private_data.find_private_data(spark.createDataFrame(rows, "doc_id bigint, text string")).collect():
+        assert row.n_term and row.spans.startswith("email:0:29,card:0:16,term:")
+
+
+def test_toxicity_runs_first_in_a_fresh_session(tmp_path):
+    script = """
+import sys
+from tarmac.session import build_session
+spark = build_session("local[2]", shuffle_partitions=2, checkpoint_dir=sys.argv[1])
+from tarmac.llm.toxicity import score_toxicity
+# Made-up rude and plain texts.
+docs = spark.createDataFrame([(i, "you idiot grobnik" if i % 2 else "a plain sentence") for i in range(80)], "doc_id bigint, text string")
+labels = spark.range(80).selectExpr("id AS doc_id", "int(id % 2) AS toxic")
+assert score_toxicity(docs, labels).count() == 80
+"""
+    done = subprocess.run([sys.executable, "-c", script, str(tmp_path)], env={**os.environ, "PYTHONPATH": os.pathsep.join(p for p in sys.path if p)}, capture_output=True, text=True)
+    assert done.returncode == 0, done.stderr[-2000:]
