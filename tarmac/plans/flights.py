@@ -168,6 +168,33 @@ def group_booking_tickets(tickets: DataFrame, more_than: int = 3) -> DataFrame:
     return found.select("ticket_no", "book_ref", "passenger_name", "book_date", "party_size")
 
 
+DAYS_BEFORE = [60, 30, 14, 7, 3, 1, 0]
+
+
+def flight_booking_curve(flights: DataFrame, ticket_flights: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Per flight, the tickets sold by each of ``DAYS_BEFORE`` departure, and their share of all sold by then.
+
+    Segments are counted per flight and booking day before they meet the flights,
+    so a flight with very many tickets is no larger than any other.
+    """
+    booked = dedup_segments(ticket_flights).select("flight_id", "ticket_no").join(
+        tickets.select("ticket_no", F.to_date("book_date").alias("book_day")), "ticket_no"
+    )
+    daily = booked.groupBy("flight_id", "book_day").agg(F.count(F.lit(1)).alias("sold"))
+    lead = F.datediff(F.to_date("scheduled_departure"), F.col("book_day"))
+    leads = flights.select("flight_id", "scheduled_departure").join(daily, "flight_id", "left").withColumn("lead", lead)
+    sold = [F.coalesce(F.sum(F.when(F.col("lead") >= d, F.col("sold"))), F.lit(0)).alias(f"by_{d}") for d in DAYS_BEFORE]
+    rows = [F.struct(F.lit(d).alias("days_before"), F.col(f"by_{d}").alias("tickets_sold")) for d in DAYS_BEFORE]
+    curve = leads.groupBy("flight_id").agg(*sold).select("flight_id", F.col("by_0").alias("all_sold"), F.inline(F.array(*rows)))
+    share = F.when(F.col("all_sold") > 0, F.col("tickets_sold") / F.col("all_sold"))
+    return curve.select("flight_id", "days_before", "tickets_sold", share.alias("sold_share"))
+
+
+def flight_booking_curve_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return flight_booking_curve(s.flights, s.ticket_flights, s.tickets)
+
+
 def group_booking_tickets_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return group_booking_tickets(Sources(spark, source_dir).tickets)
 
@@ -260,3 +287,14 @@ GROUP_BOOKING_TICKETS_SQL = """
 SELECT ticket_no, book_ref, passenger_name, book_date, party_size
 FROM (SELECT *, count(*) OVER (PARTITION BY book_ref) AS party_size FROM tickets) WHERE party_size > 3
 """
+
+FLIGHT_BOOKING_CURVE_SQL = """
+WITH b AS (SELECT s.flight_id, CAST(t.book_date AS DATE) AS book_day
+           FROM (SELECT DISTINCT * FROM ticket_flights) s JOIN tickets t USING (ticket_no)),
+d AS (SELECT unnest([60, 30, 14, 7, 3, 1, 0]) AS days_before),
+c AS (SELECT f.flight_id, d.days_before,
+             count(b.book_day) FILTER (CAST(f.scheduled_departure AS DATE) - b.book_day >= d.days_before) AS tickets_sold,
+             count(b.book_day) FILTER (CAST(f.scheduled_departure AS DATE) - b.book_day >= 0) AS all_sold
+      FROM flights f CROSS JOIN d LEFT JOIN b ON f.flight_id = b.flight_id GROUP BY f.flight_id, d.days_before)
+SELECT flight_id, days_before, tickets_sold, CASE WHEN all_sold > 0 THEN tickets_sold / all_sold END AS sold_share FROM c
+"""

@@ -4,7 +4,9 @@ import math
 
 import pytest
 
+from tarmac.plans import flight_history as fh
 from tarmac.plans import flights as fl
+from tarmac.operators.upsert import KeyViolation
 from tests.oracle import assert_matches, duckdb_rows
 
 CASES = [
@@ -12,6 +14,8 @@ CASES = [
     (fl.flight_sequence_numbers_job, fl.FLIGHT_SEQUENCE_NUMBERS_SQL),
     (fl.fare_percentiles_job, fl.FARE_PERCENTILES_SQL),
     (fl.flight_load_factor_job, fl.FLIGHT_LOAD_FACTOR_SQL),
+    (fl.flight_booking_curve_job, fl.FLIGHT_BOOKING_CURVE_SQL),
+    (fh.flight_history_sync_job, fh.FLIGHT_HISTORY_SYNC_SQL),
     (fl.group_booking_tickets_job, fl.GROUP_BOOKING_TICKETS_SQL),
     (fl.airline_monthly_punctuality_job, fl.AIRLINE_MONTHLY_PUNCTUALITY_SQL),
 ]
@@ -70,3 +74,24 @@ def test_approx_percentiles_within_rank_error(spark, odd_dir):
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks, got
             assert min(abs(r - target) for r in ranks) <= 0.01 * n
+
+
+def test_changes_between_deliveries(spark):
+    schema = "k string, a int, b string"
+    before = spark.createDataFrame([("same", 1, None), ("same", 1, None), ("gone", 1, "x"), ("edit", 1, "x"), ("null", 1, "x")], schema)
+    after = spark.createDataFrame([("same", 1, None), ("edit", 2, "x "), ("null", 1, None), ("new", None, None)], schema)
+    found = {r.row_key: (r.change, r.changed_columns) for r in fh.table_changes("t", "k", before, after).collect()}
+    assert found == {"gone": ("removed", []), "new": ("added", []), "edit": ("changed", ["a", "b"]), "null": ("changed", ["b"])}
+    back = {r.row_key: (r.change, r.changed_columns) for r in fh.table_changes("t", "k", after, before).collect()}
+    assert back == found | {"gone": ("added", []), "new": ("removed", [])}
+
+
+def test_history_sync_repeats_safely_and_refuses_broken_keys(spark, small_dir, tmp_path):
+    first, second = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("flights", "flights_next_day"))
+    sync = lambda extract: sorted(map(str, fh.sync_flights(spark, extract, str(tmp_path), "history_case").collect()))
+    sync(first)
+    state = sync(second)
+    assert sync(second) == state
+    with pytest.raises(KeyViolation):
+        sync(first.limit(3).unionByName(first.limit(3)))
+    assert sorted(map(str, spark.table("history_case_history").collect())) == state
