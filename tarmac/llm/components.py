@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.session import cut_lineage
+from tarmac.session import cut_lineage, job_dir
 
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
@@ -36,10 +36,21 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).unionByName(roots)
 
 
-def small_side(table: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Mark a computed table of short rows for broadcast if it has at most ``max_rows``; beyond, joins shuffle."""
+def small_side(table: DataFrame, max_rows: int = 2_000_000, values: Column | None = None) -> DataFrame:
+    """Mark a computed table of short rows for broadcast if it has at most ``max_rows``; beyond, joins shuffle.
+
+    For rows that hold lists, ``values`` gives the length of a row's lists, which then counts instead of the row.
+    """
     table = cut_lineage(table)
-    return F.broadcast(table) if table.count() <= max_rows else table
+    held = table.count() if values is None else table.agg(F.sum(values + 1)).first()[0] or 0
+    return F.broadcast(table) if held <= max_rows else table
+
+
+def stored(table: DataFrame, name: str) -> DataFrame:
+    """Write a table to a new folder under the shared one and read it back: as safe as a checkpoint, but packed."""
+    path = f"{job_dir(table.sparkSession, name, fresh=True)}"
+    table.write.option("compression", "zstd").parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
 def _mark(edges: DataFrame) -> tuple:
