@@ -257,3 +257,15 @@ assert score_toxicity(docs, labels).count() == 80
 """
     done = subprocess.run([sys.executable, "-c", script, str(tmp_path)], env={**os.environ, "PYTHONPATH": os.pathsep.join(p for p in sys.path if p)}, capture_output=True, text=True)
     assert done.returncode == 0, done.stderr[-2000:]
+
+
+def test_blocks_by_hash_lose_no_edited_line_of_a_corpus(spark, small_dir):
+    # Made-up edits of real lines: every fifth word replaced, by a new word or by a common one.
+    lines = [line for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect() for line in (r.text or "").split("\n")]
+    lines = sorted({line for line in lines if 5 <= len(line.split()) <= 80})
+    edited = [" ".join(w if i % 5 != 4 else ("the" if i % 2 else f"new{n}x{i}") for i, w in enumerate(line.split())) for n, line in enumerate(lines)]
+    docs = spark.createDataFrame(list(enumerate(lines + edited)), "doc_id bigint, text string")
+    sure, fast = (by_id(fuzzy_lines.drop_repeated_lines(docs, max_blocks=n)) for n in (None, 12))
+    gone = [i for i in sure if sure[i].n_removed]
+    assert len(gone) > 0.95 * len(lines)  # punctuation between spaces is no word, so a few edits go too far
+    assert sum(fast[i].n_removed for i in gone) >= 0.99 * len(gone)
