@@ -159,6 +159,14 @@ def test_all_lines_down_to_the_similarity_are_found(spark):
     assert [found[i].n_removed for i in range(len(rows))] == [0, 1, 1] * (len(rows) // 3)
 
 
+def test_no_edited_long_line_is_missed(spark):
+    # Made-up words; every fifth one is replaced, so most runs of three words change.
+    lines = [[f"w{i}x{j}" for j in range(60)] for i in range(3000)]
+    edited = [[f"new{i}x{j}" if j % 5 == 4 else w for j, w in enumerate(line)] for i, line in enumerate(lines)]
+    docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines + edited)], "doc_id bigint, text string")
+    assert fuzzy_lines.drop_repeated_lines(docs).where("n_removed = 1 AND doc_id >= 3000").count() == 3000
+
+
 def test_token_counts_equal_the_tokenizer(spark, docs):
     from tokenizers import Tokenizer, models, pre_tokenizers
 
