@@ -4,7 +4,8 @@ Exact search must compare every query with every point, so the work is
 quadratic; what the plan controls is memory and data movement:
 
 points are hashed into tiles of about ``tile_rows`` rows (the tile count
-comes from a count of the points); every (query tile, point tile) pair meets
+comes from a count of the points), queries into as many tiles or, to keep all
+cores busy, more; every (query tile, point tile) pair meets
 in one ``cogroup`` task, so no task holds more than two tiles, whatever the
 data size or key distribution, and nothing passes through the driver.
 
@@ -26,8 +27,14 @@ from pyspark.sql import types as T
 
 from tarmac.session import ship_library
 
-TILE_ROWS = 2048
-QUERY_CHUNK = 256
+TILE_ROWS = 32768
+#: Query tiles are no smaller than this; below ``TILE_ROWS`` they only spread the work.
+MIN_QUERY_ROWS = 2048
+QUERY_CHUNK = 128
+#: So many points, evenly picked, give a first bound on the distance of the k-th neighbour.
+PROBES = 2048
+#: Exact distances are taken for so many pairs at a time.
+EXACT_ROWS = 1 << 16
 
 
 def _stack(series: pd.Series) -> np.ndarray:
@@ -39,41 +46,45 @@ def _stack(series: pd.Series) -> np.ndarray:
 def _top_k(
     qid: np.ndarray, qvec: np.ndarray, rid: np.ndarray, rvec: np.ndarray, k: int, exclude_self: bool
 ) -> pd.DataFrame:
-    """Best ``k`` (distance, id) per query among the given points."""
-    out_q, out_r, out_d = [], [], []
-    if len(rid) == 0 or len(qid) == 0:
-        return pd.DataFrame({"query_id": [], "neighbour_id": [], "distance": []})
-    for start in range(0, len(qid), QUERY_CHUNK):
-        q = qvec[start : start + QUERY_CHUNK]
-        ids = qid[start : start + QUERY_CHUNK]
-        diff = q[:, None, :] - rvec[None, :, :]
-        dist = np.sqrt(np.sum(diff * diff, axis=2))
-        if exclude_self:
-            dist = np.where(ids[:, None] == rid[None, :], np.inf, dist)
-        # Sort each row by (distance, id): lexsort uses the last key first.
+    """Best ``k`` (distance, id) per query among the given points.
+
+    A matrix product gives all squared distances up to rounding; only points that
+    may be among the best by these get their exact distance.
+    """
+    usable = [np.isfinite(v).all(axis=1) if v.size else np.zeros(len(v), bool) for v in (qvec, rvec)]
+    qid, qvec, rid, rvec = qid[usable[0]], qvec[usable[0]], rid[usable[1]], rvec[usable[1]]
+    out = [(np.zeros(0, "int64"), np.zeros(0, "int64"), np.zeros(0))]
+    if len(rid) and len(qid):
+        by_id = np.argsort(rid, kind="stable")
+        rid, rvec = rid[by_id], rvec[by_id]
+        scale = max(np.abs(qvec).max(), np.abs(rvec).max()) or 1.0
+        small = (rvec / scale).T
+        norms = np.sum(small * small, axis=0)
+        rounding = 32 * (len(small) + 8) * np.finfo(float).eps
         take = min(k, len(rid))
-        for row in range(len(ids)):
-            d = dist[row]
-            if len(d) > 4 * take:
-                cand = np.argpartition(d, take - 1)[: take]
-                cutoff = d[cand].max()
-                cand = np.flatnonzero(d <= cutoff)
-            else:
-                cand = np.arange(len(d))
-            order = np.lexsort((rid[cand], d[cand]))[:take]
-            chosen = cand[order]
-            keep = np.isfinite(d[chosen])
-            chosen = chosen[keep]
-            out_q.append(np.full(len(chosen), ids[row]))
-            out_r.append(rid[chosen])
-            out_d.append(d[chosen])
-    return pd.DataFrame(
-        {
-            "query_id": np.concatenate(out_q) if out_q else [],
-            "neighbour_id": np.concatenate(out_r) if out_r else [],
-            "distance": np.concatenate(out_d) if out_d else [],
-        }
-    )
+        stride = max(1, len(rid) // max(PROBES, take))
+    for start in range(0, len(qid) if len(rid) else 0, QUERY_CHUNK):
+        ids, q = qid[start : start + QUERY_CHUNK], qvec[start : start + QUERY_CHUNK]
+        own = np.sum((q / scale) ** 2, axis=1)
+        rough = (q / scale) @ (-2 * small)
+        rough += norms
+        if exclude_self:
+            first, last = np.searchsorted(rid, ids, "left"), np.searchsorted(rid, ids, "right")
+            for row in np.flatnonzero(first < last):
+                rough[row, first[row] : last[row]] = np.inf
+        bound = np.partition(rough[:, ::stride], take - 1, axis=1)[:, take - 1]
+        row, at = np.divmod(np.flatnonzero(rough <= (bound + rounding * (own + norms.max()))[:, None]), len(rid))
+        dist = np.empty(len(row))
+        for i in range(0, len(row), EXACT_ROWS):
+            diff = q[row[i : i + EXACT_ROWS]] - rvec[at[i : i + EXACT_ROWS]]
+            dist[i : i + EXACT_ROWS] = np.sqrt(np.sum(diff * diff, axis=1))
+        if exclude_self:
+            dist[rid[at] == ids[row]] = np.inf
+        order = np.lexsort((at, dist, row))  # points stand by id
+        row, at, dist = row[order], at[order], dist[order]
+        best = (np.arange(len(row)) - np.searchsorted(row, row) < take) & np.isfinite(dist)
+        out.append((ids[row[best]], rid[at[best]], dist[best]))
+    return pd.DataFrame(dict(zip(("query_id", "neighbour_id", "distance"), map(np.concatenate, zip(*out)))))
 
 
 _CAND_SCHEMA = T.StructType(
@@ -105,10 +116,13 @@ def exact_knn(
     n_points = pts.count()
 
     tiles = max(1, math.ceil(n_points / tile_rows))
-    tile_of = F.pmod(F.xxhash64(F.col("_id")), F.lit(tiles)).cast("int")
-    every = F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))
-    left = qs.select("_id", "_vec", tile_of.alias("_qt"), every.alias("_rt"))
-    right = pts.select("_id", "_vec", tile_of.alias("_rt"), every.alias("_qt"))
+    n_queries = n_points if queries is None else qs.count()
+    busy = min(math.ceil(n_queries / MIN_QUERY_ROWS), 4 * points.sparkSession.sparkContext.defaultParallelism)
+    query_tiles = max(1, math.ceil(n_queries / tile_rows), busy)
+    tile_of = lambda n: F.pmod(F.xxhash64(F.col("_id")), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    left = qs.select("_id", "_vec", tile_of(query_tiles).alias("_qt"), every(tiles).alias("_rt"))
+    right = pts.select("_id", "_vec", tile_of(tiles).alias("_rt"), every(query_tiles).alias("_qt"))
 
     def block(q: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
         return _top_k(
