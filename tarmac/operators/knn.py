@@ -63,10 +63,12 @@ def _top_k(
         rounding = 32 * (len(small) + 8) * np.finfo(float).eps
         take = min(k, len(rid))
         stride = max(1, len(rid) // max(PROBES, take))
+        # For few dimensions, starting the threads of a matrix library costs more than they save.
+        product = np.matmul if len(small) > 8 else lambda a, b: np.einsum("ij,jk->ik", a, b)
     for start in range(0, len(qid) if len(rid) else 0, QUERY_CHUNK):
         ids, q = qid[start : start + QUERY_CHUNK], qvec[start : start + QUERY_CHUNK]
         own = np.sum((q / scale) ** 2, axis=1)
-        rough = (q / scale) @ (-2 * small)
+        rough = product(q / scale, -2 * small)
         rough += norms
         if exclude_self:
             first, last = np.searchsorted(rid, ids, "left"), np.searchsorted(rid, ids, "right")

@@ -1,9 +1,11 @@
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 
-from tarmac.operators.knn import exact_knn
+from tarmac.operators.knn import _top_k, exact_knn
 from tarmac.plans import embeddings as emb
 from tarmac.plans import flowers as fw
 from tests.oracle import assert_matches
@@ -41,3 +43,15 @@ def test_tiled_search_matches_brute_force(spark):
         order = sorted((d[j], j) for j in range(300) if j != q)[:5]
         mine = [(nid, dist) for _, nid, dist in sorted(byq[q])]
         assert [j for _, j in order] == [nid for nid, _ in mine]
+
+
+def test_exact_distances_are_taken_for_near_points_only():
+    # Made-up points; comparing all pairs one by one takes far over ten seconds.
+    rng = np.random.default_rng(3)
+    pts, ids = rng.normal(size=(60_000, 4)), np.arange(60_000)
+    start = time.process_time()
+    found = _top_k(ids[:5000], pts[:5000], ids, pts, 3, True)
+    assert time.process_time() - start < 10
+    for q in (0, 777, 4999):
+        d = np.sqrt(((pts - pts[q]) ** 2).sum(axis=1))
+        assert found[found.query_id == q].neighbour_id.tolist() == np.argsort(d)[1:4].tolist()
