@@ -8,6 +8,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+#: Files per batch for loads whose batches each cost a fixed amount of work.
+BATCH_FILES = 1000
+
 
 def _is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a path, local or in any store Spark reads, is a folder."""

@@ -1,11 +1,11 @@
 """The shop's order extract applied as a change stream.
 
-A streaming aggregation keyed by order id keeps, per id, the greatest
-``(updated_at, row)``: a late row older than the stored version cannot win,
-whole-row repeats change nothing, and nothing is dropped for lateness. Each
-micro-batch's changed ids are upserted into the target, where the newest version
-per id of target and batch wins. A batch that is applied again, after a stop
-between its write and the checkpoint's commit, changes nothing. Rows with a NULL id are written to a quarantine folder per batch
+Each micro-batch is upserted into the target, where the greatest ``(updated_at, row)``
+per id of target and batch wins: a late row older than the stored version cannot win,
+whole-row repeats change nothing, and nothing is dropped for lateness. The target itself
+is all the state there is. A batch that is applied again, after a stop
+between its write and the checkpoint's commit, changes nothing. Every batch rewrites
+target buckets, so batches take many files at once. Rows with a NULL id are written to a quarantine folder per batch
 (overwritten on replay). The target keeps ``updated_at`` as its version.
 """
 
@@ -19,7 +19,7 @@ from tarmac.operators.upsert import ensure_keyed_table, upsert
 from tarmac.plans.shop import EXTRACT_SCHEMA, ORDER_COLUMNS
 from tarmac.session import job_dir
 from tarmac.sources.tables import table_path
-from tarmac.streaming.common import parquet_stream, run_until_caught_up
+from tarmac.streaming.common import BATCH_FILES, parquet_stream, run_until_caught_up
 
 TARGET_SCHEMA = T.StructType(
     [
@@ -31,7 +31,6 @@ TARGET_SCHEMA = T.StructType(
         T.StructField("updated_at", T.TimestampNTZType()),
     ]
 )
-_VERSION = ["updated_at", "user_id", "created_at", "total_amount", "status"]
 
 
 def apply_changes(batch: DataFrame, table: str, root: str) -> None:
@@ -42,7 +41,7 @@ def apply_changes(batch: DataFrame, table: str, root: str) -> None:
 def run_order_stream(spark: SparkSession, source: str, root: str, table: str) -> DataFrame:
     """Consume every change available at ``source`` and return the target."""
     ensure_keyed_table(spark, table, TARGET_SCHEMA, f"{root}/orders/empty")
-    changes = parquet_stream(spark, source, EXTRACT_SCHEMA)
+    changes = parquet_stream(spark, source, EXTRACT_SCHEMA, BATCH_FILES)
 
     def quarantine(batch: DataFrame, batch_id: int) -> None:
         batch.filter(F.col("id").isNull()).withColumn("reason", F.lit("NULL id")).write.mode(
@@ -50,13 +49,10 @@ def run_order_stream(spark: SparkSession, source: str, root: str, table: str) ->
         ).parquet(f"{root}/quarantine/batch-{batch_id:08d}")
 
     keyed = changes.filter(F.col("id").isNotNull()).withColumnRenamed("id", "order_id")
-    newest = keyed.groupBy("order_id").agg(F.max(F.struct(*_VERSION)).alias("_v")).select(
-        "order_id", *[F.col(f"_v.{c}").alias(c) for c in _VERSION]
-    )
     run_until_caught_up(
         changes.filter(F.col("id").isNull()), f"{root}/quarantine_checkpoint", quarantine, "append"
     )
-    run_until_caught_up(newest, f"{root}/checkpoint", lambda batch, _: apply_changes(batch, table, root))
+    run_until_caught_up(keyed, f"{root}/checkpoint", lambda batch, _: apply_changes(batch, table, root))
     return spark.table(table).select(*ORDER_COLUMNS)
 
 

@@ -72,3 +72,12 @@ def test_applying_a_batch_twice_or_late_changes_nothing(spark, tmp_path):
     for changes in (second, first, batch((1, "shipped", 2))):
         order_changes.apply_changes(changes, "replay_case", str(tmp_path))
         assert read() == expected
+
+
+def test_order_stream_takes_many_small_files_at_once(spark, small_dir, tmp_path):
+    src, root = tmp_path / "src", tmp_path / "job"
+    for path in _split(os.path.join(small_dir, "shop_orders.parquet"), str(tmp_path / "staged"), 6):
+        _release(path, str(src))
+    assert_matches(order_changes.run_order_stream(spark, str(src), str(root), "many_files"), order_changes.ORDER_SYNC_STREAM_SQL, small_dir)
+    assert [f for f in os.listdir(root / "checkpoint" / "commits") if f.isdigit()] == ["0"]
+    assert not (root / "checkpoint" / "state").exists()
