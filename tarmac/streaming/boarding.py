@@ -1,14 +1,12 @@
 """Boarded passengers per flight from boarding scans read as a stream.
 
-The streaming aggregation is keyed by ``(flight_id, ticket_no)``: repeated
-scans of a ticket fold into one state row (so they count once), and a
-flight holding a tenth of all scans is still spread over many state
-partitions. Nothing is dropped for lateness (there is no watermark). Each
-micro-batch writes only its changed ticket rows, to a folder named by the
-batch id (a replayed batch overwrites its own folder, so nothing is counted
-twice), and the per-flight result folds all batch folders: minima, maxima and
-distinct tickets are unchanged by seeing a ticket row more than once. A batch
-costs what it changed, not the size of everything seen so far.
+Each micro-batch folds its scans to one row per ``(flight_id, ticket_no)``, so a
+flight holding a tenth of all scans is still spread over many tasks, and writes
+them to a folder named by the batch id (a replayed batch overwrites its own
+folder, so nothing is counted twice). The per-flight result folds all batch folders:
+minima, maxima and distinct tickets are unchanged by seeing a ticket row more
+than once, so no state is kept between batches and nothing is dropped for
+lateness. A batch costs what it reads, not the size of everything seen so far.
 """
 
 from __future__ import annotations
@@ -19,7 +17,7 @@ from pyspark.sql import types as T
 
 from tarmac.session import job_dir
 from tarmac.sources.tables import table_path
-from tarmac.streaming.common import parquet_stream, run_until_caught_up
+from tarmac.streaming.common import BATCH_FILES, parquet_stream, run_until_caught_up
 
 SCAN_SCHEMA = T.StructType(
     [
@@ -42,9 +40,10 @@ TICKET_SCHEMA = T.StructType(
 
 def _write_batch(root: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*[f.name for f in TICKET_SCHEMA.fields]).write.mode("overwrite").parquet(
-            f"{root}/tickets/batch={batch_id:08d}"
+        per_ticket = batch.groupBy("flight_id", "ticket_no").agg(
+            F.min("boarded_at").alias("first_boarded_at"), F.max("boarded_at").alias("last_boarded_at")
         )
+        per_ticket.write.mode("overwrite").parquet(f"{root}/tickets/batch={batch_id:08d}")
 
     return handle
 
@@ -68,11 +67,8 @@ def boarded_passengers(tickets: DataFrame) -> DataFrame:
 def run_boarding_stream(spark: SparkSession, source: str, root: str, table: str | None = None) -> DataFrame:
     """Consume every scan available at ``source`` (resuming from the
     checkpoint under ``root``) and return boarded passengers per flight."""
-    scans = parquet_stream(spark, source, SCAN_SCHEMA)
-    per_ticket = scans.groupBy("flight_id", "ticket_no").agg(
-        F.min("boarded_at").alias("first_boarded_at"), F.max("boarded_at").alias("last_boarded_at")
-    )
-    run_until_caught_up(per_ticket, f"{root}/checkpoint", _write_batch(root))
+    scans = parquet_stream(spark, source, SCAN_SCHEMA, BATCH_FILES)
+    run_until_caught_up(scans, f"{root}/checkpoint", _write_batch(root))
     spark.createDataFrame([], TICKET_SCHEMA).write.mode("overwrite").parquet(f"{root}/tickets/batch=empty")
     result = boarded_passengers(ticket_rows(spark, root))
     if table:

@@ -81,3 +81,12 @@ def test_order_stream_takes_many_small_files_at_once(spark, small_dir, tmp_path)
     assert_matches(order_changes.run_order_stream(spark, str(src), str(root), "many_files"), order_changes.ORDER_SYNC_STREAM_SQL, small_dir)
     assert [f for f in os.listdir(root / "checkpoint" / "commits") if f.isdigit()] == ["0"]
     assert not (root / "checkpoint" / "state").exists()
+
+
+def test_boarding_stream_takes_many_small_files_at_once(spark, small_dir, tmp_path):
+    src, root = tmp_path / "src", tmp_path / "job"
+    for path in _split(os.path.join(small_dir, "boarding_passes.parquet"), str(tmp_path / "staged"), 6):
+        _release(path, str(src))
+    assert_matches(boarding.run_boarding_stream(spark, str(src), str(root)), boarding.BOARDING_PASS_STREAM_SQL, small_dir)
+    assert [f for f in os.listdir(root / "checkpoint" / "commits") if f.isdigit()] == ["0"]
+    assert not (root / "checkpoint" / "state").exists()
