@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tarmac.ml.boosting import Fit, fit_together
-from tarmac.ml.models import assemble, decision_tree
+from tarmac.ml.models import assemble, decision_tree, packed
 from tarmac.ml.trees import load_ensemble, read_ensemble, save_ensemble, score_many, score_margins, split_statistics
 from tarmac.plans import classifier_heads, delay, delay_models, demand, demand_forecast, demand_models, passenger_models
 from tarmac.session import job_dir
@@ -227,3 +227,8 @@ def test_grid_search_ranks_every_setting_and_keeps_the_best(spark, mid_dir):
     best = read_ensemble(spark, f"{root}/best_model", 7)
     assert len(best.trees) == out[0].n_trees
     assert out[0].max_depth is None or max(t.depth for t in best.trees) <= out[0].max_depth
+
+
+def test_forests_train_in_no_more_partitions_than_cores(spark):
+    rows = spark.range(1000).repartition(5 * spark.sparkContext.defaultParallelism)
+    assert packed(rows).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism and packed(rows).count() == 1000
