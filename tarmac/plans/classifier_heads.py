@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.ml.models import forest
+from tarmac.ml.models import forest, packed
 from tarmac.operators import splits
 from tarmac.operators.metrics import confusion
 from tarmac.operators.numbering import number_rows
@@ -29,7 +29,7 @@ def flower_forest(spark: SparkSession, flowers: DataFrame, root: str, trees: int
     assembler = VectorAssembler(inputCols=MEASUREMENTS, outputCol="features")
     train = assembler.transform(indexer.transform(split.filter(~F.col("is_test"))))
     test = assembler.transform(indexer.transform(split.filter("is_test")))
-    model = forest(trees).fit(train)
+    model = forest(trees).fit(packed(train))
     model.write().overwrite().save(f"{root}/model")
     named = IndexToString(inputCol="prediction", outputCol="predicted_species", labels=indexer.labels)
     pred = named.transform(model.transform(test))
