@@ -277,3 +277,19 @@ def test_blocks_by_hash_lose_no_edited_line_of_a_corpus(spark, small_dir):
     gone = [i for i in sure if sure[i].n_removed]
     assert len(gone) > 0.95 * len(lines)  # punctuation between spaces is no word, so a few edits go too far
     assert sum(fast[i].n_removed for i in gone) >= 0.99 * len(gone)
+
+
+def test_unlike_lines_that_share_words_are_not_paired(spark, monkeypatch):
+    # Made-up lines; each has a partner with the same first three of five words, which is too few.
+    lines = [" ".join([f"a{i // 2}", f"b{i // 2}", f"c{i // 2}", f"x{i}", f"y{i}"]) for i in range(600)]
+    written, store = [], fuzzy_lines.stored
+
+    def counted(table, name):
+        found = store(table, name)
+        written.append((name, found.count()))
+        return found
+
+    monkeypatch.setattr(fuzzy_lines, "stored", counted)
+    found = fuzzy_lines.drop_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string"))
+    assert found.where("n_removed > 0").count() == 0
+    assert sum(rows for name, rows in written if name == "line_pairs") < 60
