@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import pickle
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from tarmac.ml import boosting
 from tarmac.ml.boosting import Fit, fit_together
 from tarmac.ml.models import assemble, decision_tree, packed
 from tarmac.ml.trees import load_ensemble, read_ensemble, save_ensemble, score_many, score_margins, split_statistics
@@ -232,3 +234,17 @@ def test_grid_search_ranks_every_setting_and_keeps_the_best(spark, mid_dir):
 def test_forests_train_in_no_more_partitions_than_cores(spark):
     rows = spark.range(1000).repartition(5 * spark.sparkContext.defaultParallelism)
     assert packed(rows).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism and packed(rows).count() == 1000
+
+
+def test_only_the_best_splits_leave_the_cluster(spark, monkeypatch):
+    sizes, add = [], boosting._Spread.add
+
+    def measured(self, *args):
+        found = add(self, *args)
+        sizes.append(len(pickle.dumps(found)))
+        return found
+
+    monkeypatch.setattr(boosting._Spread, "add", measured)
+    df = spark.range(1000).select(F.rand(1).alias("a"), F.rand(2).alias("b"), F.lit(True).alias("train")).withColumn("y", F.col("a") * F.col("b"))
+    fit_together(df, "y", {"m": Fit("train", ["a", "b"], rounds=2)}, classification=False, depth=4, block_rows=200)
+    assert len(sizes) == 10 and max(sizes) < 2000  # sums of 8 nodes, 2 features and 64 bins take 16 kB
