@@ -1,7 +1,9 @@
 """Exact k-nearest neighbours by Euclidean distance, ties broken by smaller id.
 
-Exact search must compare every query with every point, so the work is
-quadratic; what the plan controls is memory and data movement:
+Many points of few dimensions are cut into boxes, and a query visits only the
+boxes that may hold a nearer point, see ``_knn_in_boxes``. In many dimensions
+nearly every box may, so there every query is compared with every point and the
+work is quadratic; what the plan controls is memory and data movement:
 
 points are hashed into tiles of about ``tile_rows`` rows (the tile count
 comes from a count of the points), queries into as many tiles or, to keep all
@@ -25,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarmac.session import ship_library
+from tarmac.session import cut_lineage, ship_library
 
 TILE_ROWS = 32768
 #: Query tiles are no smaller than this; below ``TILE_ROWS`` they only spread the work.
@@ -35,6 +37,10 @@ QUERY_CHUNK = 128
 PROBES = 2048
 #: Exact distances are taken for so many pairs at a time.
 EXACT_ROWS = 1 << 16
+#: Up to so many dimensions, boxes of about ``BOX_ROWS`` points spare most comparisons.
+BOX_DIMENSIONS, BOX_ROWS = 8, 4096
+#: So many points at most decide where boxes are cut.
+CUT_SAMPLE = 40_000
 
 
 def _stack(series: pd.Series) -> np.ndarray:
@@ -116,6 +122,9 @@ def exact_knn(
     )
     ship_library(points.sparkSession)
     n_points = pts.count()
+    if n_points > tile_rows and pts.select(F.max(F.size("_vec"))).first()[0] <= BOX_DIMENSIONS:
+        cands = _knn_in_boxes(pts, qs, n_points, k, exclude_self, min(tile_rows, BOX_ROWS))
+        return _nearest(cands, k)
 
     tiles = max(1, math.ceil(n_points / tile_rows))
     n_queries = n_points if queries is None else qs.count()
@@ -141,6 +150,10 @@ def exact_knn(
         .cogroup(right.groupBy("_qt", "_rt"))
         .applyInPandas(block, _CAND_SCHEMA)
     )
+    return _nearest(cands, k)
+
+
+def _nearest(cands: DataFrame, k: int) -> DataFrame:
     w = Window.partitionBy("query_id").orderBy("distance", "neighbour_id")
     return (
         cands.withColumn("rank", F.row_number().over(w).cast("int"))
@@ -149,6 +162,85 @@ def exact_knn(
     )
 
 
+def _cuts(sample: np.ndarray, boxes: int) -> list[tuple[int, float]]:
+    """Dimension and value of the cuts of a tree with ``boxes`` leaves, a power of two, in heap order."""
+    cuts, parts = [], [sample]
+    while len(parts) < boxes:
+        halves = []
+        for part in parts:
+            dimension = int(np.argmax(np.ptp(part, axis=0))) if len(part) else 0
+            value = float(np.median(part[:, dimension])) if len(part) else 0.0
+            cuts.append((dimension, value))
+            halves += [part[part[:, dimension] <= value], part[part[:, dimension] > value]]
+        parts = halves
+    return cuts
+
+
+def _boxed(rows: DataFrame, cuts: list[tuple[int, float]]) -> DataFrame:
+    """``_id`` and ``_vec`` with ``_box``, the leaf that ``_vec`` falls in."""
+    dimensions, values = np.array([c[0] for c in cuts]), np.array([c[1] for c in cuts])
+
+    def place(batches):
+        for pdf in batches:
+            vectors, node = _stack(pdf["_vec"]), np.zeros(len(pdf), np.int64)
+            for _ in range(len(cuts).bit_length() if len(pdf) else 0):
+                node = 2 * node + 1 + (vectors[np.arange(len(pdf)), dimensions[node]] > values[node])
+            yield pdf.assign(_box=node - len(cuts))
+
+    return rows.select("_id", "_vec").mapInPandas(place, "_id bigint, _vec array<double>, _box int")
+
+
+def _knn_in_boxes(pts: DataFrame, qs: DataFrame, n_points: int, k: int, exclude_self: bool, box_rows: int) -> DataFrame:
+    """Candidates that hold the ``k`` nearest points of every query.
+
+    A query first searches its own box. The distance of its k-th neighbour there
+    tells which other boxes may hold a nearer point, and it visits all of these.
+    A sample only decides where boxes are cut. Of points in one place, those
+    with the ``k`` + 1 smallest ids can be neighbours.
+    """
+    finite = F.forall("_vec", lambda x: F.abs(x) < float("inf"))
+    order = F.xxhash64("_id", "_vec")
+    sample = np.array([r[0] for r in pts.where(finite).select("_vec").orderBy(order).limit(CUT_SAMPLE).collect()], float)
+    if not len(sample):
+        return pts.sparkSession.createDataFrame([], _CAND_SCHEMA)
+    boxes = 1 << max(1, math.ceil(math.log2(min(n_points / box_rows, CUT_SAMPLE / 20))))
+    cuts = _cuts(sample, boxes)
+    place = Window.partitionBy("_vec").orderBy("_id")
+    near = pts.where(finite).withColumns({"_other": F.dense_rank().over(place), "_copy": F.row_number().over(Window.partitionBy("_vec", "_id").orderBy("_id"))})
+    near = cut_lineage(_boxed(near.where((F.col("_other") <= k + 1) & (F.col("_copy") <= k)), cuts))
+    sides = [f(F.get("_vec", F.lit(i))) for f in (F.min, F.max) for i in range(sample.shape[1])]
+    found = np.array([list(r) for r in near.groupBy("_box").agg(*sides).collect()], float)
+    numbers, low, high = found[:, 0].astype(np.int32), *np.split(found[:, 1:], 2, axis=1)
+
+    def search(q: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
+        return _top_k(q["_id"].to_numpy("int64"), _stack(q["_vec"]), r["_id"].to_numpy("int64"), _stack(r["_vec"]), k, exclude_self)
+
+    def search_own(key: tuple, q: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
+        best = search(q, r)
+        if not len(q):
+            return best.assign(_vec=None, _box=0, _to=0)
+        by_id = best.groupby("query_id")["distance"].agg(["size", "max"]).reindex(q["_id"])
+        full = by_id["size"].to_numpy() >= k * q.groupby("_id")["_id"].transform("size").to_numpy()
+        reach = np.where(full, by_id["max"].to_numpy(), np.inf) * (1 + 1e-12)
+        vectors, visits = _stack(q["_vec"]), []
+        for start in range(0, len(q), QUERY_CHUNK):
+            v = vectors[start : start + QUERY_CHUNK, None]
+            gap = np.sqrt((np.maximum(0, np.maximum(low - v, v - high)) ** 2).sum(axis=2))
+            row, to = np.nonzero((gap <= reach[start : start + QUERY_CHUNK, None]) & (numbers != key[0]))
+            visits.append((row + start, numbers[to]))
+        row, to = map(np.concatenate, zip(*visits))
+        visits = pd.DataFrame({"query_id": q["_id"].to_numpy()[row], "_vec": q["_vec"].to_numpy()[row], "_box": key[0], "_to": to})
+        return pd.concat([best.assign(_vec=None, _box=0, _to=-1), visits.assign(neighbour_id=0, distance=0.0)])[[*best.columns, "_vec", "_box", "_to"]]
+
+    schema = "query_id bigint, neighbour_id bigint, distance double, _vec array<double>, _box int, _to int"
+    queries = _boxed(qs.where(finite), cuts)
+    own = cut_lineage(queries.groupBy("_box").cogroup(near.groupBy("_box")).applyInPandas(search_own, schema))
+    visits = own.where("_to >= 0").select(F.col("query_id").alias("_id"), "_vec", "_box", "_to")
+    visited = near.withColumnRenamed("_box", "_to").join(visits.select(F.col("_box").alias("_box"), "_to").distinct(), "_to")
+    others = visits.groupBy("_box", "_to").cogroup(visited.groupBy("_box", "_to")).applyInPandas(search, _CAND_SCHEMA)
+    return own.where("_to < 0").select("query_id", "neighbour_id", "distance").unionByName(others)
+
+
 def majority_vote(
     neighbours: DataFrame, labels: DataFrame, id_col: str, label_col: str
 ) -> DataFrame:
