@@ -8,6 +8,7 @@ import re
 import subprocess
 import sys
 import time
+from collections import Counter
 
 import pytest
 import sentencepiece
@@ -293,3 +294,19 @@ def test_unlike_lines_that_share_words_are_not_paired(spark, monkeypatch):
     found = fuzzy_lines.drop_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string"))
     assert found.where("n_removed > 0").count() == 0
     assert sum(rows for name, rows in written if name == "line_pairs") < 60
+
+
+def test_two_lines_that_share_many_blocks_are_written_once_a_block(spark, monkeypatch):
+    # Made-up lines of 30 words in pairs that differ in the last word, so nearly all runs of words are shared by two lines.
+    texts = [" ".join([*(f"w{i // 2}x{j}" for j in range(29)), f"end{i}"]) for i in range(200)]
+    docs, written, store = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), Counter(), fuzzy_lines.stored
+
+    def counted(table, name):
+        table = store(table, name)
+        written[name] += table.count()
+        return table
+
+    monkeypatch.setattr(fuzzy_lines, "stored", counted)
+    assert fuzzy_lines.drop_repeated_lines(docs).where("n_removed = 1").count() == 100
+    blocks = fuzzy_lines.line_blocks(fuzzy_lines.worded_lines(docs), 0.8, 5, None)
+    assert 100 < written["line_meetings"] == blocks.groupBy("block").count().where("count = 2").count()
